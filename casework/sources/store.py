@@ -7,8 +7,8 @@ uncommitted directory that no reader picks up, and a rerun simply writes a new v
 is atomic without deleting anything.
 
 The root comes from the caller, else from the session setting `spark.casework.store.dir`, else from
-`spark.checkpoint.dir` (the shared folder the cluster names for lineage cuts). Nothing is ever written to
-a machine-local temporary folder.
+`spark.checkpoint.dir` (the shared folder the cluster names for lineage cuts), else from the session's
+table warehouse folder. Nothing is ever written to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ def store_root(spark: SparkSession, root: str | None = None) -> str:
     cp = spark.sparkContext.getCheckpointDir()
     if cp:
         return cp.rstrip("/") + "/casework"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return warehouse.rstrip("/") + "/casework"
     raise RuntimeError(
         "No shared folder for written tables: set spark.checkpoint.dir (or spark.casework.store.dir) "
         "on the session, or pass a store directory."
