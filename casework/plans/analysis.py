@@ -284,3 +284,33 @@ def probation_model_by_offense(
         F.try_divide(F.col("observed") - F.col("expected"), F.sqrt("_var")).alias("z_score"),
         (F.try_divide(F.col("observed") - F.col("expected"), F.sqrt("_var")) > 2).alias("more_than_predicted"),
     )
+
+
+# ---------------------------------------------------------------- supervised-release terms
+
+def supervised_release_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Length of the supervised-release term (suprel, months) by offence category and year.
+
+    Over case rows sentenced to supervised release (flag 1) whose term is known: number of cases, mean,
+    median and 90th percentile of the term, and the share with a term of five years or more.
+    """
+    rows = D.decode_flags(base.case_rows(spark, base_dir)).select(
+        "fiscal_year", L.offense_category("offguide").alias("offense_category"), code("suprel").alias("term"),
+        "supervised_release_flag",
+    ).filter((F.col("supervised_release_flag") == 1) & F.col("term").isNotNull())
+    return rows.groupBy("offense_category", "fiscal_year").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_cases"),
+        F.avg("term").alias("mean_term_months"),
+        F.percentile("term", 0.5).alias("median_term_months"),
+        F.percentile("term", 0.9).alias("p90_term_months"),
+        F.avg((F.col("term") >= 60).cast("double")).alias("share_five_years_or_more"),
+    )
+
+
+SUPERVISED_RELEASE_TERMS_SQL = "WITH " + CASE_ROWS_CTE + f""",
+m AS (SELECT fiscal_year, {offense_category_sql('offguide')} AS offense_category, {code_sql('suprel')} AS term
+      FROM case_rows WHERE {code_sql('suprdum')} = 1)
+SELECT offense_category, fiscal_year, CAST(count(*) AS BIGINT) AS n_cases, avg(term) AS mean_term_months,
+       quantile_cont(term, 0.5) AS median_term_months, quantile_cont(term, 0.9) AS p90_term_months,
+       avg(CASE WHEN term >= 60 THEN 1.0 ELSE 0.0 END) AS share_five_years_or_more
+FROM m WHERE term IS NOT NULL GROUP BY 1, 2"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from casework.functions.formatting import clean_names
+
 # Delivered coded columns of a case extract, in delivery order (after the identifier).
 CASE_CODE_COLUMNS = [
     "district", "pooffice", "age", "years", "monsex", "monrace", "hisporig", "newrace", "educatn", "neweduc",
@@ -88,10 +90,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_case_extract_csv(spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8") -> DataFrame:
     """Read delimited yearly case extracts with a header, every column as text (no inference).
 
-    The header is read by Spark (`header=True`); values keep their blanks and leading zeros. Use
-    `encoding="ISO-8859-1"` for latin-1 deliveries.
+    The header is read by Spark (`header=True`) and its names are normalised to snake_case
+    (`StateDistrictNumber` -> `state_district_number`); values keep their blanks and leading zeros. Use
+    `encoding="ISO-8859-1"` for latin-1 deliveries (bytes are decoded, never dropped).
     """
-    return (
+    raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("encoding", encoding)
@@ -99,3 +102,4 @@ def read_case_extract_csv(spark: SparkSession, paths: str | list[str], encoding:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(paths)
     )
+    return raw.toDF(*clean_names(raw.columns))

@@ -8,22 +8,16 @@ stopped job restarts where it stopped and a re-executed micro-batch never counts
   streaming deduplication keyed by a SHA-256 digest of the row content, so the state holds 32 bytes per
   stored row rather than the row. No watermark: rows are never dropped for arriving late.
 * stream_year_district_counts: distinct cases per (fiscal year, district) where the latest delivery of a
-  case decides its district. A stateful operator per case emits +1/-1 changes when a case's district
-  changes; each micro-batch folds its changes into a small counts table versioned by batch id.
+  case decides its district. A streaming aggregation keeps the latest delivery per case in the state
+  store; the counts are read from that state (Spark's state data source) whenever they are asked for.
 * stream_daily_deliveries: rows, files and fiscal years per day of delivery, from a streaming
-  aggregation keyed by (day, file, fiscal year), whose complete result is written per batch.
+  aggregation keyed by (day, file, fiscal year) whose state is read and rolled up to days.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from casework.functions.codes import code
 from casework.sources import store
@@ -72,111 +66,46 @@ STREAM_CASE_INGEST_SQL = "SELECT DISTINCT " + ", ".join(CASE_CONTENT_COLUMNS) +
 
 # ---------------------------------------------------------------- live counts per year and district
 
-CHANGE_SCHEMA = "fiscal_year INT, district INT, delta LONG"
-CASE_STATE_SCHEMA = "delivered_at TIMESTAMP, source_file STRING, line_no LONG, district INT"
-
-
-def _order_key(ts, file, line):
-    return (pd.Timestamp(ts), file or "", int(line) if line is not None and not pd.isna(line) else -1)
-
-
-def latest_district_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per case: keep the latest delivery's district; emit -1 for the old district, +1 for the new one."""
-    usscidn, fiscal_year = key
-    best = None
-    for pdf in batches:
-        for ts, file, line, district in zip(pdf["delivered_at"], pdf["source_file"], pdf["line_no"], pdf["district"]):
-            k = _order_key(ts, file, line)
-            if best is None or k > best[0]:
-                best = (k, ts, file, line, None if pd.isna(district) else int(district))
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and _order_key(old[0], old[1], old[2]) >= best[0]:
-        return
-    changes = []
-    old_district = None if old is None else old[3]
-    new_district = best[4]
-    if old is None or old_district != new_district:
-        if old is not None:
-            changes.append((fiscal_year, old_district, -1))
-        changes.append((fiscal_year, new_district, 1))
-    state.update((best[1], best[2], int(best[3]) if best[3] is not None else None, new_district))
-    if changes:
-        yield pd.DataFrame({
-            "fiscal_year": pd.array([c[0] for c in changes], dtype="Int32"),
-            "district": pd.array([c[1] for c in changes], dtype="Int32"),
-            "delta": pd.array([c[2] for c in changes], dtype="int64"),
-        })
-
-
-# The per-case state function runs in Python workers; ship it (and this module's helpers) by value so
-# workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _snapshots(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
-    out = []
-    for child in store.list_children(spark, folder):
-        if child.startswith("batch=") and store.is_committed(spark, f"{folder}/{child}"):
-            out.append((int(child.split("=", 1)[1]), f"{folder}/{child}"))
-    return sorted(out)
-
-
-def fold_counts(spark: SparkSession, folder: str, changes: DataFrame, batch_id: int) -> None:
-    """Add a batch's changes to the latest counts snapshot older than this batch; write it as this batch.
-
-    A re-executed batch id rewrites its own snapshot from the same predecessor, so it never counts twice.
+def latest_per_case(rows: DataFrame) -> DataFrame:
+    """Streaming aggregation: per (usscidn, fiscal_year) the latest delivery and its normalised district.
+
+    max() over a struct ordered (delivered_at, source_file, line_no, district) picks the latest row; rows
+    tying on the first three are copies. The aggregation runs on the JVM with its state in the state
+    store (one small struct per case), so late rows update their case whenever they arrive.
     """
-    deltas = changes.groupBy("fiscal_year", "district").agg(F.sum("delta").alias("_d"))
-    earlier = [p for b, p in _snapshots(spark, folder) if b < batch_id]
-    if earlier:
-        prev = spark.read.parquet(earlier[-1])
-        joined = prev.join(
-            deltas,
-            prev["fiscal_year"].eqNullSafe(deltas["fiscal_year"]) & prev["district"].eqNullSafe(deltas["district"]),
-            "full_outer",
-        ).select(
-            F.coalesce(prev["fiscal_year"], deltas["fiscal_year"]).alias("fiscal_year"),
-            F.coalesce(prev["district"], deltas["district"]).alias("district"),
-            (F.coalesce(prev["n_cases"], F.lit(0)) + F.coalesce(deltas["_d"], F.lit(0))).cast("bigint").alias("n_cases"),
-        )
-    else:
-        joined = deltas.select("fiscal_year", "district", F.col("_d").cast("bigint").alias("n_cases"))
-    joined.coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch={batch_id:020d}")
-
-
-def year_district_stream(rows: DataFrame, counts_folder: str, checkpoint: str):
-    cases = rows.filter(F.col("usscidn").isNotNull()).select(
-        "usscidn", "fiscal_year", "delivered_at", "source_file", "line_no", code("district").alias("district")
-    )
-    changes = cases.groupBy("usscidn", "fiscal_year").applyInPandasWithState(
-        latest_district_changes, CHANGE_SCHEMA, CASE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    cases = rows.filter(F.col("usscidn").isNotNull())
+    return cases.groupBy("usscidn", "fiscal_year").agg(
+        F.max(F.struct("delivered_at", "source_file", "line_no", code("district").alias("district"))).alias("latest")
     )
-    spark = rows.sparkSession
+
+
+def year_district_stream(rows: DataFrame, checkpoint: str):
+    """Start the per-case aggregation; its state is the live case table the counts are read from."""
     return (
-        changes.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: fold_counts(spark, counts_folder, df, batch_id))
+        latest_per_case(rows).writeStream.outputMode("update").format("noop")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def current_counts(spark: SparkSession, counts_folder: str) -> DataFrame:
-    snaps = _snapshots(spark, counts_folder)
-    if not snaps:
-        return spark.createDataFrame([], "fiscal_year INT, district INT, n_cases BIGINT")
-    return spark.read.parquet(snaps[-1][1]).filter(F.col("n_cases") > 0).select(
-        F.col("fiscal_year").cast("int"), F.col("district").cast("int"), "n_cases"
-    )
+def current_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Distinct cases per (fiscal_year, district) from the committed state of the per-case aggregation.
+
+    The state is read with Spark's state data source at its latest committed batch, so the counts are
+    current at any moment (also while the stream runs) and never count a re-executed batch twice.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    buffer = state.schema["value"].dataType.fieldNames()[0]
+    per_case = state.select(F.col("key.fiscal_year").alias("fiscal_year"), F.col("value")[buffer]["district"].alias("district"))
+    return per_case.groupBy("fiscal_year", "district").agg(F.count(F.lit(1)).cast("bigint").alias("n_cases"))
 
 
 def stream_year_district_counts(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Distinct cases per (fiscal year, district) kept live over the delivery stream."""
+    """Distinct cases per (fiscal year, district), the latest delivery of a case deciding its district."""
     root = store.run_dir(spark, store_dir, "stream_year_district_counts")
-    query = year_district_stream(delivered_rows(spark, base_dir), f"{root}/counts", f"{root}/checkpoint")
-    query.awaitTermination()
-    return current_counts(spark, f"{root}/counts")
+    year_district_stream(delivered_rows(spark, base_dir), f"{root}/checkpoint").awaitTermination()
+    return current_counts(spark, f"{root}/checkpoint")
 
 
 STREAM_YEAR_DISTRICT_COUNTS_SQL = """
@@ -189,39 +118,42 @@ SELECT fiscal_year, district, CAST(count(*) AS BIGINT) AS n_cases FROM latest GR
 
 # ---------------------------------------------------------------- daily deliveries
 
-def daily_stream(rows: DataFrame, snapshot_folder: str, checkpoint: str):
-    per_file = rows.groupBy(
-        F.to_date("delivered_at").alias("delivery_day"), "source_file", "fiscal_year"
-    ).agg(F.count(F.lit(1)).alias("n_rows"))
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.coalesce(1).write.mode("overwrite").parquet(f"{snapshot_folder}/batch={batch_id:020d}")
-
+def daily_stream(rows: DataFrame, checkpoint: str):
+    """Start the streaming count of rows per (delivery day, file, fiscal year); its state is the result."""
+    with_day = rows.withColumn("delivery_day", F.to_date("delivered_at"))
+    per_file = with_day.groupBy("delivery_day", "source_file", "fiscal_year").agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
     return (
-        per_file.writeStream.outputMode("complete")
+        per_file.writeStream.outputMode("update").format("noop")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def stream_daily_deliveries(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rows, files and fiscal years received per calendar day of delivery, kept over the stream."""
-    root = store.run_dir(spark, store_dir, "stream_daily_deliveries")
-    query = daily_stream(delivered_rows(spark, base_dir), f"{root}/per_file", f"{root}/checkpoint")
-    query.awaitTermination()
-    snaps = _snapshots(spark, f"{root}/per_file")
-    if not snaps:
-        return spark.createDataFrame([], "delivery_day DATE, n_rows BIGINT, n_files BIGINT, n_fiscal_years BIGINT")
-    per_file = spark.read.parquet(snaps[-1][1])
+def daily_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Rows, files and fiscal years per delivery day, from the committed state of the daily stream.
+
+    The state has one small entry per (day, file, fiscal year), so the roll-up to days is cheap.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    buffer = state.schema["value"].dataType.fieldNames()[0]
+    per_file = state.select("key.delivery_day", "key.source_file", "key.fiscal_year", F.col("value")[buffer].alias("n"))
     return per_file.groupBy("delivery_day").agg(
-        F.sum("n_rows").cast("bigint").alias("n_rows"),
+        F.sum("n").cast("bigint").alias("n_rows"),
         F.countDistinct("source_file").cast("bigint").alias("n_files"),
         F.countDistinct("fiscal_year").cast("bigint").alias("n_fiscal_years"),
     )
 
 
+def stream_daily_deliveries(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rows, files and fiscal years received per calendar day of delivery, kept over the stream."""
+    root = store.run_dir(spark, store_dir, "stream_daily_deliveries")
+    daily_stream(delivered_rows(spark, base_dir), f"{root}/checkpoint").awaitTermination()
+    return daily_counts(spark, f"{root}/checkpoint")
+
+
 STREAM_DAILY_DELIVERIES_SQL = """
 SELECT CAST(delivered_at AS DATE) AS delivery_day, CAST(count(*) AS BIGINT) AS n_rows,
        CAST(count(DISTINCT source_file) AS BIGINT) AS n_files, CAST(count(DISTINCT fiscal_year) AS BIGINT) AS n_fiscal_years

@@ -255,9 +255,10 @@ def test_stream_counts_match_batch(spark, scratch_dir):
     base_dir = data_dir("sf0.001")
     src = os.path.join(scratch_dir, "deliveries_counts")
     _split_deliveries(spark, base_dir, src, 4)
-    counts, cp = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "counts_cp")
-    deliveries.year_district_stream(deliveries.delivered_rows(spark, src, "part-*.parquet", max_files=1), counts, cp).awaitTermination()
-    got = {(r[0], r[1]): r[2] for r in deliveries.current_counts(spark, counts).collect()}
+    cp = os.path.join(scratch_dir, "counts_cp")
+    for _ in range(2):
+        deliveries.year_district_stream(deliveries.delivered_rows(spark, src, "part-*.parquet", max_files=1), cp).awaitTermination()
+    got = {(r[0], r[1]): r[2] for r in deliveries.current_counts(spark, cp).collect()}
     from casework.functions.codes import code
 
     latest = base.case_rows(spark, base_dir).select("fiscal_year", code("district").alias("d"))

@@ -183,3 +183,28 @@ def test_filter_spec_semantics(spark):
     assert apply_filter(rows, FilterSpec(race=[])).count() == 0
     assert apply_filter(rows, FilterSpec(race=["All"], age=(30, 40))).count() == 2
     assert apply_filter(rows, FilterSpec(fiscal_year=2022)).count() == 1
+
+
+def test_clean_names():
+    from casework.functions.formatting import clean_names
+
+    assert clean_names(["StateDistrictNumber", "U.S. Code Title", "office code", "Office Code"]) == [
+        "state_district_number", "us_code_title", "office_code", "office_code_2"
+    ]
+
+
+def test_delimited_extract_reader_keeps_text(spark, scratch_dir):
+    import os
+
+    from casework.sources.tables import read_case_extract_csv
+
+    path = os.path.join(scratch_dir, "cases_fy24_000.csv")
+    # a made-up delivery: leading zeros, blanks, a sentinel and a latin-1 character
+    with open(path, "wb") as f:
+        f.write("USSCIDN,District,PoOffice,Name\n".encode("latin-1"))
+        f.write("0001,05, 7,Mu\xf1oz\n".encode("latin-1"))
+        f.write("0002,.,,x\n".encode("latin-1"))
+    df = read_case_extract_csv(spark, path, encoding="ISO-8859-1")
+    assert df.columns == ["usscidn", "district", "po_office", "name"]
+    rows = sorted(map(tuple, df.collect()))
+    assert rows == [("0001", "05", " 7", "Muñoz"), ("0002", ".", None, "x")]
