@@ -9,7 +9,7 @@ once and aggregate both sides in the same pass.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +43,8 @@ LIST_FILTERS = {
 ALL = "All"
 
 
-def _range(value) -> tuple[int, int] | None:
+def closed_range(value) -> tuple[int, int] | None:
+    """(lo, hi) from a closed range or a single year; None stays None (no restriction)."""
     if value is None:
         return None
     if isinstance(value, int):
@@ -70,10 +71,9 @@ class FilterSpec:
     offense: Sequence[str] | None = (ALL,)
     sentence_type: Sequence[str] | None = (ALL,)
     state: str | None = None
-    extra: dict = field(default_factory=dict)
 
     def predicate(self) -> Column:
-        cond = _range_predicate("age", _range(self.age)) & _range_predicate("fiscal_year", _range(self.fiscal_year))
+        cond = _range_predicate("age", closed_range(self.age)) & _range_predicate("fiscal_year", closed_range(self.fiscal_year))
         for attr, column in LIST_FILTERS.items():
             cond = cond & _list_predicate(column, getattr(self, attr))
         if self.state is not None:
@@ -159,7 +159,7 @@ def state_vs_nation(
     rows for that value (and at least `min_state_total` sentenced); the national side always.
     """
     r = rows
-    yr = _range(years)
+    yr = closed_range(years)
     if yr is not None:
         r = r.filter(F.col("fiscal_year").between(yr[0], yr[1]))
     in_state = F.coalesce(F.col("state_name") == state, F.lit(False))

@@ -121,7 +121,7 @@ def decode_and_match_cases(spark: SparkSession, base_dir: str, store_dir: str |
     The statute match is made once per (usscidn, fiscal_year) over the statutes of its rows and joined
     back, so the fan-out over events does not multiply the matching work.
     """
-    merged = fanned_out(spark, base_dir, merged_sources(spark, base_dir))
+    merged = fanned_out(spark, base_dir, merged_sources(spark, base_dir)).persist()
     decoded = base.decode_all(spark, base_dir, merged)
     decoded = D.origin_labels(D.sentence_labels(decoded)).withColumn("age", code("age"))
     per_case = merged.select(*KEYS, *S.STATUTE_COLUMNS).filter(F.col("usscidn").isNotNull()).dropDuplicates()
@@ -130,6 +130,7 @@ def decode_and_match_cases(spark: SparkSession, base_dir: str, store_dir: str |
         "fsa_qualifying_offense", F.coalesce(F.col("fsa_qualifying_offense"), F.lit(0))
     )
     path = store.publish(out, store.store_root(spark, store_dir), "decoded_case_table", partition_by=["fiscal_year"])
+    merged.unpersist()
     return spark.read.parquet(path)
 
 
@@ -220,7 +221,7 @@ def _pipeline(label: str, categorical: list[str], numeric: list[str]):
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
-    idx = [StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep") for c in categorical]
+    idx = [StringIndexer(inputCols=categorical, outputCols=[c + "_i" for c in categorical], handleInvalid="keep")]
     ohe = OneHotEncoder(inputCols=[c + "_i" for c in categorical], outputCols=[c + "_v" for c in categorical], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[c + "_v" for c in categorical] + numeric, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.001, elasticNetParam=0.0)

@@ -291,7 +291,7 @@ def national_trend(spark: SparkSession, base_dir: str, years=None) -> DataFrame:
     """National yearly rates in long form: (fiscal_year, outcome, value)."""
     rows = base.dashboard_rows(spark, base_dir)
     if years is not None:
-        lo, hi = M._range(years)
+        lo, hi = M.closed_range(years)
         rows = rows.filter(F.col("fiscal_year").between(lo, hi))
     return _long_rates(M.summarize(rows, ["fiscal_year"]), "fiscal_year")
 
@@ -307,7 +307,7 @@ def national_offense_bars(spark: SparkSession, base_dir: str, years=None) -> Dat
     """National rates by offence category, long form, ranked by the larger of the two rates."""
     rows = base.dashboard_rows(spark, base_dir)
     if years is not None:
-        lo, hi = M._range(years)
+        lo, hi = M.closed_range(years)
         rows = rows.filter(F.col("fiscal_year").between(lo, hi))
     agg = M.summarize(rows, ["offense_category"])
     agg = agg.withColumn(
@@ -476,7 +476,7 @@ def office_share_within_state(spark: SparkSession, base_dir: str, years=None) ->
     """Offices ranked within their state by sentenced cases, with each office's share of the state."""
     rows = base.dashboard_rows(spark, base_dir)
     if years is not None:
-        lo, hi = M._range(years)
+        lo, hi = M.closed_range(years)
         rows = rows.filter(F.col("fiscal_year").between(lo, hi))
     agg = rows.groupBy("state_name", "po_office").agg(F.sum("total_sentenced").cast("bigint").alias("total_sentenced"))
     by_state = Window.partitionBy("state_name")

@@ -7,13 +7,13 @@ formatted only in this last projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casework.functions.formatting import thousands
+from casework.functions.formatting import outcome_label, thousands
 from casework.operators import metrics as M
 from casework.plans import base
-from casework.plans.dashboard import DISPLAY_TABLE_SQL, display_table
+from casework.plans.dashboard import CUSTOM_AGGREGATE_SQL, DISPLAY_TABLE_SQL, custom_aggregate, display_table
 from casework.plans.sqltext import DASHBOARD_WITH
 from casework.sources import store
 
@@ -74,7 +74,7 @@ def filter_block(rows: DataFrame, spec: M.FilterSpec | None, geo: str, outcome:
     )
 
     def rng(bounds, lo: str, hi: str) -> Column:
-        b = M._range(bounds)
+        b = M.closed_range(bounds)
         if b is not None:
             return F.lit(f"{b[0]} - {b[1]}")
         return F.concat(F.col(lo).cast("string"), F.lit(" - "), F.col(hi).cast("string"))
@@ -138,3 +138,51 @@ SELECT geo_value AS geography,
        coalesce(printf('%.1f', round(supervised_release_rate * 100, 1)) || '%', '') AS supervised_release_rate,
        coalesce(printf('%.1f', round(probation_rate * 100, 1)) || '%', '') AS probation_sentence_rate
 FROM t"""
+
+
+CUSTOM_OUTCOMES = ["probation_sentence_flag", "supervised_release_flag", "total_sentenced", "probation_rate",
+                   "supervised_release_rate"]
+
+
+def custom_export(spark: SparkSession, base_dir: str, spec: M.FilterSpec | None = None, group: str = "offense_category",
+                  facets=(), outcomes=tuple(CUSTOM_OUTCOMES), store_dir: str | None = None) -> DataFrame:
+    """The custom page's table, sorted by every chosen outcome (largest first), written with readable
+    headers and the filter block after the data.
+
+    Rows are the custom aggregate (one per group and facet combination); row_order follows the outcomes
+    in the given order, descending, NULLs last, then the group and facet values.
+    """
+    table = custom_aggregate(spark, base_dir, spec, group, facets)
+    order = [F.col(o).desc_nulls_last() for o in outcomes] + [F.col(c).asc_nulls_last() for c in ("group_value", "facet1_value", "facet2_value")]
+    table = table.withColumn("row_order", F.row_number().over(Window.orderBy(*order)).cast("int")).persist()
+    keys = ["group_value", "facet1_value", "facet2_value"]
+    headers = [group.replace("_", " ").title(), "Facet 1", "Facet 2"] + [outcome_label(o) for o in outcomes]
+    cells = [F.col(c).cast("string") for c in keys + list(outcomes)]
+    width = len(cells)
+
+    def line(k: Column, values: list[Column]) -> Column:
+        values = values + [F.lit(None).cast("string")] * (width - len(values))
+        return F.struct(k.alias("_k"), *[v.cast("string").alias(f"c{i}") for i, v in enumerate(values)])
+
+    one = table.sparkSession.range(1)
+    big = 1 << 40
+    block = filter_block(base.dashboard_rows(spark, base_dir), spec, group, ", ".join(outcomes))
+    out = (
+        one.select(F.inline(F.array(line(F.lit(0), [F.lit(h) for h in headers]))))
+        .unionByName(table.select(F.inline(F.array(line(F.col("row_order"), cells)))))
+        .unionByName(one.select(F.inline(F.array(line(F.lit(big), [F.lit("Filter"), F.lit("Value")])))))
+        .unionByName(block.select(F.inline(F.array(line(F.lit(big + 1) + F.col("_order"), [F.col("filter"), F.col("value")])))))
+        .orderBy("_k").drop("_k")
+    )
+    store.write_single_csv(out, store.store_root(spark, store_dir), "custom_export", header=False)
+    return table.select(*keys, *outcomes, "row_order")
+
+
+CUSTOM_EXPORT_SQL = f"""
+WITH t AS ({CUSTOM_AGGREGATE_SQL})
+SELECT group_value, facet1_value, facet2_value, probation_sentence_flag, supervised_release_flag, total_sentenced,
+       probation_rate, supervised_release_rate,
+       CAST(row_number() OVER (ORDER BY probation_sentence_flag DESC NULLS LAST, supervised_release_flag DESC NULLS LAST,
+            total_sentenced DESC NULLS LAST, probation_rate DESC NULLS LAST, supervised_release_rate DESC NULLS LAST,
+            group_value NULLS LAST, facet1_value NULLS LAST, facet2_value NULLS LAST) AS INTEGER) AS row_order
+FROM t"""
