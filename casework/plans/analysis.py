@@ -18,7 +18,7 @@ from casework.operators.dedupe import one_row_per_case
 from casework.operators.small import bounded_values
 from casework.plans import base
 from casework.plans.dashboard import CASE_CUBE_SQL
-from casework.plans.loads import DEFAULT_CUTOFF, merged_sources, fanned_out
+from casework.plans.loads import DEFAULT_CUTOFF, case_store, fanned_out, merged_sources
 from casework.plans.sqltext import CASE_ROWS_CTE, code_sql, offense_category_sql
 from casework.plans.statutes import dictionary
 from casework.sources import store
@@ -118,19 +118,18 @@ def decode_and_match_cases(spark: SparkSession, base_dir: str, store_dir: str |
     """Merged cases (supplement, events) decoded through all code lists and the office table, labelled,
     flagged and matched to the statute dictionary; written as the decoded case table.
 
-    The statute match is made once per (usscidn, fiscal_year) over the statutes of its rows and joined
-    back, so the fan-out over events does not multiply the matching work.
+    The statute match is made once per (usscidn, fiscal_year) over the statutes of its case rows (before
+    the fan-out) and joined back, so the fan-out over events does not multiply the matching work.
     """
-    merged = fanned_out(spark, base_dir, merged_sources(spark, base_dir)).persist()
+    merged = fanned_out(spark, base_dir, merged_sources(spark, base_dir))
     decoded = base.decode_all(spark, base_dir, merged)
     decoded = D.origin_labels(D.sentence_labels(decoded)).withColumn("age", code("age"))
-    per_case = merged.select(*KEYS, *S.STATUTE_COLUMNS).filter(F.col("usscidn").isNotNull()).dropDuplicates()
+    per_case = case_store(spark, base_dir).select(*KEYS, *S.STATUTE_COLUMNS).filter(F.col("usscidn").isNotNull())
     matched = S.match_statutes(per_case, dictionary(spark, base_dir), KEYS)
     out = decoded.join(matched, KEYS, "left").withColumn(
         "fsa_qualifying_offense", F.coalesce(F.col("fsa_qualifying_offense"), F.lit(0))
     )
     path = store.publish(out, store.store_root(spark, store_dir), "decoded_case_table", partition_by=["fiscal_year"])
-    merged.unpersist()
     return spark.read.parquet(path)
 
 

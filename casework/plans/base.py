@@ -2,9 +2,10 @@
 
 Every job of the package starts from the same few derived frames: the case rows (one per person and
 fiscal year), the decoded case rows and the dashboard rows. They are defined once here. Within a session
-the decoded case rows and the dashboard rows are persisted (memory, spilling to disk) the first time they
-are used, so the dashboard questions run over a cached cube, as the dashboard itself does; cached blocks
-lost with an executor are recomputed from lineage.
+the dashboard rows (the cube: one row per combination of eleven dimensions, far smaller than the cases)
+are persisted the first time they are used, so the dashboard questions run over a cached cube as the
+dashboard itself does; cached blocks lost with an executor are recomputed from lineage. Case-sized
+frames are never cached.
 """
 
 from __future__ import annotations
@@ -63,8 +64,8 @@ def decode_all(spark: SparkSession, base_dir: str, rows: DataFrame) -> DataFrame
 
 
 def decoded_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decoded case rows (persisted within the session)."""
-    return _memo(spark, base_dir, "decoded", lambda: decode_all(spark, base_dir, case_rows(spark, base_dir)))
+    """Decoded case rows (case-sized, so recomputed rather than cached)."""
+    return decode_all(spark, base_dir, case_rows(spark, base_dir))
 
 
 def cube(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -37,16 +37,17 @@ def invalid_reasons(records: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def quarantine_invalid_records(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
-    """(source_file, line_no, reason) of rows set aside; valid rows and quarantined rows are written."""
+    """(source_file, line_no, reason) of rows set aside.
+
+    One pass writes every delivered row with its reasons, partitioned by `valid`: the `valid=true`
+    partition is the clean case store, `valid=false` the quarantine with its reasons. The returned report
+    is read back from the quarantine partition.
+    """
     checked = invalid_reasons(read_table(spark, base_dir, "case_records"), read_table(spark, base_dir, "district_states"))
-    root = store.run_dir(spark, store_dir, "quarantine")
-    checked = checked.persist()
-    store.publish(checked.filter(F.size("_reasons") == 0).drop("_reasons"), root, "valid_cases", ["fiscal_year"])
-    bad = checked.filter(F.size("_reasons") > 0).select("*", F.explode("_reasons").alias("reason")).drop("_reasons")
-    path = store.publish(bad, root, "quarantined_cases")
-    out = spark.read.parquet(path).select("source_file", "line_no", "reason").distinct()
-    checked.unpersist()
-    return out
+    checked = checked.withColumn("valid", F.size("_reasons") == 0).withColumnRenamed("_reasons", "reasons")
+    path = store.publish(checked, store.store_root(spark, store_dir), "checked_cases", partition_by=["valid"])
+    bad = spark.read.parquet(path).filter(~F.col("valid"))
+    return bad.select("source_file", "line_no", F.explode("reasons").alias("reason")).distinct()
 
 
 QUARANTINE_INVALID_RECORDS_SQL = f"""
