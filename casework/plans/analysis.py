@@ -6,6 +6,10 @@ from __future__ import annotations
 
 import json
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,21 +87,19 @@ def cube_for_years(spark: SparkSession, base_dir: str, records: DataFrame) -> Da
     return C.build_cube(base.decode_all(spark, base_dir, one_row_per_case(records)))
 
 
-def cube_year_refresh(
-    spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF, store_dir: str | None = None
-) -> DataFrame:
-    """Cube of the rows delivered before `cutoff`, refreshed with the later delivery.
+def write_cube(spark: SparkSession, base_dir: str, records: DataFrame, path: str) -> None:
+    """Build the cube from delivered rows and write it partitioned by fiscal year."""
+    cube_for_years(spark, base_dir, records).write.mode("errorifexists").partitionBy("fiscal_year").parquet(path)
 
-    Only the fiscal years present in the later rows are rebuilt (from all rows of those years, since a
-    case row is chosen within its year) and replaced with a dynamic partition overwrite; other years'
-    partitions are not rewritten.
+
+def refresh_cube_years(spark: SparkSession, base_dir: str, records: DataFrame, batch: DataFrame, path: str) -> list:
+    """Rebuild the cube partitions of the fiscal years present in `batch` from all `records` of those years.
+
+    A case row is chosen within its (usscidn, fiscal_year), so a year's cube depends only on that year's
+    rows; the rebuilt years replace their partitions through dynamic partition overwrite and the other
+    years' files are left as they are. Returns the refreshed years.
     """
-    records = read_table(spark, base_dir, "case_records")
-    t = F.to_timestamp(F.lit(cutoff))
-    path = f"{store.run_dir(spark, store_dir, 'cube_refresh')}/case_cube"
-    initial = cube_for_years(spark, base_dir, records.filter(F.col("delivered_at") < t))
-    initial.write.mode("errorifexists").partitionBy("fiscal_year").parquet(path)
-    touched = bounded_values(records.filter(F.col("delivered_at") >= t), "fiscal_year")
+    touched = bounded_values(batch, "fiscal_year")
     if touched:
         rebuilt = cube_for_years(spark, base_dir, records.filter(F.col("fiscal_year").isin(touched)))
         (
@@ -106,6 +108,18 @@ def cube_year_refresh(
             .partitionBy("fiscal_year")
             .parquet(path)
         )
+    return touched
+
+
+def cube_year_refresh(
+    spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF, store_dir: str | None = None
+) -> DataFrame:
+    """Cube of the rows delivered before `cutoff`, refreshed with the later delivery (touched years only)."""
+    records = read_table(spark, base_dir, "case_records")
+    t = F.to_timestamp(F.lit(cutoff))
+    path = f"{store.run_dir(spark, store_dir, 'cube_refresh')}/case_cube"
+    write_cube(spark, base_dir, records.filter(F.col("delivered_at") < t), path)
+    refresh_cube_years(spark, base_dir, records, records.filter(F.col("delivered_at") >= t), path)
     return spark.read.parquet(path).select(*C.CUBE_DIMENSIONS, *C.FLAGS, "total_count")
 
 
@@ -215,11 +229,8 @@ def model_features(decoded: DataFrame) -> DataFrame:
     return decoded.withColumns(cols)
 
 
-def _pipeline(label: str, categorical: list[str], numeric: list[str]):
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-
+def _pipeline(label: str, categorical: list[str], numeric: list[str]) -> Pipeline:
+    """Index and one-hot encode the categorical columns, assemble with the numeric ones, fit a logistic model."""
     idx = [StringIndexer(inputCols=categorical, outputCols=[c + "_i" for c in categorical], handleInvalid="keep")]
     ohe = OneHotEncoder(inputCols=[c + "_i" for c in categorical], outputCols=[c + "_v" for c in categorical], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[c + "_v" for c in categorical] + numeric, outputCol="features")
@@ -235,7 +246,10 @@ def supervised_release_model(
     The fitted pipeline is saved under the store root together with its training years. Output: one
     row per scored case with the probability of supervised release.
     """
+    # the feature table is read by every pass of the fit (indexing, encoding, each optimiser step):
+    # kept for the duration of the job, released at the end
     rows = model_features(base.decoded_cases(spark, base_dir)).filter(F.col(LABEL).isNotNull())
+    rows = rows.select("usscidn", "fiscal_year", LABEL, *[c for c in rows.columns if c.startswith(("cat_", "num_", "miss_"))]).persist()
     cats = [f"cat_{c}" for c in CATEGORICAL_FEATURES]
     nums = [f"num_{c}" for c in NUMERIC_FEATURES] + [f"miss_{c}" for c in NUMERIC_FEATURES]
     train = rows.filter(F.col("fiscal_year") <= train_to).withColumn("label", F.col(LABEL).cast("double"))
@@ -244,10 +258,12 @@ def supervised_release_model(
     model.save(f"{root}/model")
     meta = json.dumps({"train_years_to": train_to, "score_year": score_year, "label": LABEL})
     spark.createDataFrame([(meta,)], "meta STRING").coalesce(1).write.text(f"{root}/training")
-    scored = model.transform(rows.filter(F.col("fiscal_year") == score_year))
-    from pyspark.ml.functions import vector_to_array
-
-    return scored.select("usscidn", "fiscal_year", vector_to_array("probability")[1].alias("probability"))
+    scored = model.transform(rows.filter(F.col("fiscal_year") == score_year)).select(
+        "usscidn", "fiscal_year", vector_to_array("probability")[1].alias("probability")
+    )
+    path = store.publish(scored, root, "scores")
+    rows.unpersist()
+    return spark.read.parquet(path)
 
 
 def probation_model_by_offense(
@@ -260,15 +276,16 @@ def probation_model_by_offense(
     all years before the scored year. Output per district: cases, observed, expected, their ratio, a
     z-score and whether the district sentences to probation more than predicted (z > 2).
     """
-    decoded = base.decoded_cases(spark, base_dir).withColumn("cat_district", F.coalesce(code("district").cast("string"), F.lit("NA")))
-    decoded = decoded.withColumn("cat_offense", F.col("offense_category"))
+    decoded = base.decoded_cases(spark, base_dir).select(
+        "fiscal_year", "district", "probation_sentence_flag",
+        F.coalesce(code("district").cast("string"), F.lit("NA")).alias("cat_district"),
+        F.col("offense_category").alias("cat_offense"),
+    ).persist()
     if score_year is None:
         score_year = decoded.agg(F.max("fiscal_year")).collect()[0][0]
     label = "probation_sentence_flag"
     train = decoded.filter(F.col("fiscal_year") < score_year).withColumn("label", F.col(label).cast("double"))
     model = _pipeline("label", ["cat_offense", "cat_district"], []).fit(train)
-    from pyspark.ml.functions import vector_to_array
-
     scored = model.transform(decoded.filter(F.col("fiscal_year") == score_year)).withColumn(
         "_p", vector_to_array("probability")[1]
     )
@@ -277,7 +294,9 @@ def probation_model_by_offense(
         F.sum(label).cast("bigint").alias("observed"),
         F.sum("_p").alias("expected"),
         F.sum(F.col("_p") * (1 - F.col("_p"))).alias("_var"),
-    )
+    ).persist()
+    per_district.count()
+    decoded.unpersist()
     return per_district.select(
         "district", F.lit(score_year).alias("fiscal_year"), "n_cases", "observed", "expected",
         F.try_divide(F.col("observed"), F.col("expected")).alias("ratio"),

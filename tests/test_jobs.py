@@ -66,8 +66,9 @@ def _parse_date(s):
         return None
 
 
-def test_fixed_width_scan_equals_brute_force(spark):
-    base_dir = data_dir(SF)
+@pytest.mark.parametrize("folder", [SF, "odd", "sf0.001"])
+def test_fixed_width_scan_equals_brute_force(spark, folder):
+    base_dir = data_dir(folder)
     layouts = _brute_layouts(_pandas(base_dir, "layout_lines"))
     by_year = {2000 + int(re.search(r"fy([0-9]{2})", f).group(1)): fields for f, fields in layouts.items()}
     kinds = {}
@@ -126,8 +127,9 @@ def _brute_classes(values: dict[str, float], k: int = 5):
     return out
 
 
-def test_map_classes_equal_brute_force(spark):
-    base_dir = data_dir(SF)
+@pytest.mark.parametrize("folder", [SF, "odd"])
+def test_map_classes_equal_brute_force(spark, folder):
+    base_dir = data_dir(folder)
     for outcome in ("supervised_release_rate", "total_sentenced"):
         layer = {r["geo_value"]: r["value"] for r in maps.map_layer(spark, base_dir, outcome=outcome).collect()}
         got = {r["geo_value"]: (r["class_index"], r["class_low"], r["class_high"])
@@ -144,8 +146,9 @@ def test_map_points_radius_bounds(spark):
     assert pts["radius"].min() == pytest.approx(4.0) and pts["radius"].max() == pytest.approx(12.0)
 
 
-def test_approx_distinct_persons_within_error(spark):
-    base_dir = data_dir(SF)
+@pytest.mark.parametrize("folder", [SF, "odd"])
+def test_approx_distinct_persons_within_error(spark, folder):
+    base_dir = data_dir(folder)
     est = analysis.approx_distinct_persons(spark, base_dir).toPandas()
     rows = base.case_rows(spark, base_dir)
     from casework.operators.decode import decode_office
@@ -264,3 +267,80 @@ def test_stream_counts_match_batch(spark, scratch_dir):
     latest = base.case_rows(spark, base_dir).select("fiscal_year", code("district").alias("d"))
     want = {(r[0], r[1]): r[2] for r in latest.groupBy("fiscal_year", "d").count().collect()}
     assert got == want
+
+
+def test_drug_panel_totals_and_grid(spark):
+    from casework.plans import panel
+
+    df = panel.drug_panel(spark, data_dir(SF)).toPandas()
+    states = df["state"].nunique()
+    assert len(df) == states * df["year"].nunique() * df["drug_cat"].nunique()
+    counts = ["probation_sentence_count", "supervised_release_sentence_count", "total_sentence_count_by_drug_cat"]
+    by_states = df[df["state"] != "Total"].groupby(["year", "drug_cat"])[counts].sum().sort_index()
+    totals = df[df["state"] == "Total"].set_index(["year", "drug_cat"])[counts].sort_index()
+    assert (by_states.values == totals.values).all()
+
+
+def test_cube_metrics_equal_case_table_metrics(spark):
+    from casework.operators.metrics import FilterSpec
+
+    base_dir = data_dir(SF)
+    got = {r["geo_value"]: r["value"] for r in
+           dashboard.metric_by_geo(spark, base_dir, spec=FilterSpec(age=(25, 60)), outcome="total_sentenced").collect()}
+    cases = base.decoded_cases(spark, base_dir).withColumn("age", F.expr("try_cast(trim(age) AS INT)"))
+    cases = cases.filter("age BETWEEN 25 AND 60").fillna({"state_name": "Unknown/Unreported"})
+    want = {r["state_name"]: float(r["n"]) for r in cases.groupBy("state_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("geo,outcome", [("po_office", "total_sentenced"), ("state_district", "probation_rate")])
+def test_metric_by_geo_other_parameters(spark, geo, outcome):
+    from casework.operators.metrics import FilterSpec
+    from casework.plans.sqltext import DASHBOARD_WITH, SUMS_SQL, outcome_sql
+    from support import assert_same, duck, duck_rows, spark_rows
+
+    base_dir = data_dir(SF)
+    spec = FilterSpec(age=(30, 50), fiscal_year=(2016, 2020), race=["White", "Black"], sex=["Male"])
+    df = dashboard.metric_by_geo(spark, base_dir, spec=spec, geo=geo, outcome=outcome)
+    sql = DASHBOARD_WITH + f"""
+SELECT geo_value, {outcome_sql(outcome)} AS value FROM (
+  SELECT {geo} AS geo_value, {SUMS_SQL} FROM dash
+  WHERE age BETWEEN 30 AND 50 AND fiscal_year BETWEEN 2016 AND 2020
+    AND newrace_description IN ('White', 'Black') AND monsex_description = 'Male' GROUP BY 1)"""
+    assert_same(spark_rows(df), duck_rows(duck(base_dir), sql, df.columns), f"{geo}/{outcome}")
+
+
+def test_empty_selection_passes_nothing(spark):
+    from casework.operators.metrics import FilterSpec
+
+    assert dashboard.filter_cases(spark, data_dir(SF), spec=FilterSpec(offense=[])).count() == 0
+
+
+def test_cube_refresh_rewrites_only_touched_years(spark, scratch_dir):
+    base_dir = data_dir(SF)
+    records = base.case_records(spark, base_dir)
+    path = os.path.join(scratch_dir, "cube_refresh_law")
+    analysis.write_cube(spark, base_dir, records.filter(F.col("fiscal_year") <= 2020), path)
+    before = {p: sorted(os.listdir(os.path.join(path, p))) for p in os.listdir(path) if p.startswith("fiscal_year=")}
+    batch = records.filter(F.col("fiscal_year").isin(2019, 2023))
+    touched = analysis.refresh_cube_years(spark, base_dir, records.filter(F.col("fiscal_year") <= 2023), batch, path)
+    assert touched == [2019, 2023]
+    after = {p: sorted(os.listdir(os.path.join(path, p))) for p in os.listdir(path) if p.startswith("fiscal_year=")}
+    for p, files in before.items():
+        if p not in ("fiscal_year=2019", "fiscal_year=2023"):
+            assert after[p] == files, p
+    assert after["fiscal_year=2019"] != before["fiscal_year=2019"]
+    assert "fiscal_year=2023" in after
+    full = analysis.cube_for_years(spark, base_dir, records.filter(F.col("fiscal_year").isin(2014, 2015, 2016, 2017, 2018, 2019, 2020, 2023)))
+    got = spark.read.parquet(path).select(*full.columns)
+    assert got.count() == full.count() and got.exceptAll(full).count() == 0
+
+
+def test_insert_ignore_adds_new_columns(spark):
+    from casework.operators import dedupe as U
+
+    stored = spark.createDataFrame([("1", "a")], "usscidn STRING, x STRING")
+    batch = spark.createDataFrame([("1", "b", "n1"), ("2", "c", "n2"), (None, "d", None)], "usscidn STRING, x STRING, extra STRING")
+    out = U.insert_ignore(stored, batch, order=["x"])
+    rows = sorted(map(tuple, out.select("usscidn", "x", "extra").collect()), key=str)
+    assert rows == sorted([("1", "a", None), ("2", "c", "n2"), (None, "d", None)], key=str)
