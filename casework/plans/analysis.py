@@ -333,3 +333,54 @@ SELECT offense_category, fiscal_year, CAST(count(*) AS BIGINT) AS n_cases, avg(t
        quantile_cont(term, 0.5) AS median_term_months, quantile_cont(term, 0.9) AS p90_term_months,
        avg(CASE WHEN term >= 60 THEN 1.0 ELSE 0.0 END) AS share_five_years_or_more
 FROM m WHERE term IS NOT NULL GROUP BY 1, 2"""
+
+
+# ---------------------------------------------------------------- criminal-history categories
+
+# Criminal history category from total criminal-history points (upper bound of each band, inclusive).
+HISTORY_CATEGORIES = [("I", 1), ("II", 3), ("III", 6), ("IV", 9), ("V", 12)]
+TOP_HISTORY_CATEGORY = "VI"
+
+
+def history_category(points: F.Column) -> F.Column:
+    """Category I-VI from total points (0-1, 2-3, 4-6, 7-9, 10-12, 13 or more); NULL points give NULL."""
+    expr = None
+    for name, upper in HISTORY_CATEGORIES:
+        expr = F.when(points <= upper, F.lit(name)) if expr is None else expr.when(points <= upper, F.lit(name))
+    return F.when(points.isNotNull(), expr.otherwise(F.lit(TOP_HISTORY_CATEGORY)))
+
+
+def history_category_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Supervised-release and probation rates by criminal history category and offence category.
+
+    Case rows are grouped by the category derived from total criminal-history points (NULL when the
+    points are unknown) and the offence category; sums and both rates per group.
+    """
+    rows = D.decode_flags(base.case_rows(spark, base_dir)).select(
+        history_category(code("totchpts")).alias("history_category"),
+        L.offense_category("offguide").alias("offense_category"),
+        "supervised_release_flag", "probation_sentence_flag",
+    )
+    agg = rows.groupBy("history_category", "offense_category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_cases"),
+        F.coalesce(F.sum("supervised_release_flag"), F.lit(0)).cast("bigint").alias("supervised_release_flag"),
+        F.coalesce(F.sum("probation_sentence_flag"), F.lit(0)).cast("bigint").alias("probation_sentence_flag"),
+    )
+    return agg.select(
+        "history_category", "offense_category", "n_cases", "supervised_release_flag", "probation_sentence_flag",
+        F.try_divide(F.col("supervised_release_flag").cast("double"), F.col("n_cases").cast("double")).alias("supervised_release_rate"),
+        F.try_divide(F.col("probation_sentence_flag").cast("double"), F.col("n_cases").cast("double")).alias("probation_rate"),
+    )
+
+
+HISTORY_CATEGORY_RATES_SQL = "WITH " + CASE_ROWS_CTE + f""",
+h AS (SELECT {code_sql('totchpts')} AS pts, {offense_category_sql('offguide')} AS offense_category,
+             CASE WHEN {code_sql('suprdum')} IS NULL THEN NULL WHEN {code_sql('suprdum')} = 1 THEN 1 ELSE 0 END AS s,
+             CASE WHEN coalesce({code_sql('senttot0')} = 0, false) OR coalesce({code_sql('sentimp')} IN (3, 4), false) THEN 1 ELSE 0 END AS p
+      FROM case_rows),
+g AS (SELECT CASE WHEN pts IS NULL THEN NULL WHEN pts <= 1 THEN 'I' WHEN pts <= 3 THEN 'II' WHEN pts <= 6 THEN 'III'
+                  WHEN pts <= 9 THEN 'IV' WHEN pts <= 12 THEN 'V' ELSE 'VI' END AS history_category,
+             offense_category, CAST(count(*) AS BIGINT) AS n_cases,
+             CAST(coalesce(sum(s), 0) AS BIGINT) AS supervised_release_flag, CAST(coalesce(sum(p), 0) AS BIGINT) AS probation_sentence_flag
+      FROM h GROUP BY 1, 2)
+SELECT *, supervised_release_flag / n_cases AS supervised_release_rate, probation_sentence_flag / n_cases AS probation_rate FROM g"""
