@@ -2,7 +2,8 @@
 
 A lookup is broadcast only after its row count was measured against a bound; above the bound the plan
 falls back to a shuffled join that Spark (with adaptive execution) plans itself. The count runs on the
-small dimension input only, never on case-level data.
+small dimension input only, never on case-level data, and its outcome is remembered for the session by
+the plan's semantic hash, so a lookup used by many jobs is measured once.
 """
 
 from __future__ import annotations
@@ -14,11 +15,22 @@ from pyspark.sql import functions as F
 # short columns stays far below executor memory.
 BROADCAST_MAX_ROWS = 1_000_000
 
+_FITS: dict[tuple, bool] = {}
+
+
+def _plan_key(df: DataFrame, *extra) -> tuple:
+    ctx = df.sparkSession.sparkContext
+    return (ctx.applicationId, df.semanticHash(), *extra)
+
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """`broadcast(df)` when df has at most `max_rows` rows, else df unchanged (shuffled join)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = _plan_key(df, max_rows)
+    fits = _FITS.get(key)
+    if fits is None:
+        fits = df.limit(max_rows + 1).count() <= max_rows
+        _FITS[key] = fits
+    return F.broadcast(df) if fits else df
 
 
 def bounded_values(df: DataFrame, column: str, max_values: int = 10_000) -> list:
