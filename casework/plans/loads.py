@@ -195,17 +195,22 @@ def read_yearly_store(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def yearly_load_with_restart(
-    spark: SparkSession, base_dir: str, store_dir: str | None = None, stop_after: int | None = 3
-) -> DataFrame:
-    """Yearly load with a commit per year; stopped after `stop_after` years, then resumed to the end.
-
-    The rerun skips the committed years and loads the rest; the final store equals the one-pass load.
+    spark: SparkSession,
+    base_dir: str,
+    store_dir: str | None = None,
+    load_root: str | None = None,
+    stop_after: int | None = None,
+) -> DataFrame | None:
+    """Yearly load with a commit per year; pass the `load_root` of a stopped run to resume it.
+
+    Committed years are skipped and the rest are loaded, so the final store equals the one-pass load
+    however often the job was stopped and rerun. `stop_after` stops after that many newly committed
+    years (returns None); a new run goes to a fresh folder under the store root.
     """
     records = read_table(spark, base_dir, "case_records")
-    root = store.run_dir(spark, store_dir, "yearly_load")
-    finished = load_years(spark, records, root, stop_after=stop_after)
-    if not finished:
-        load_years(spark, records, root)
+    root = load_root or store.run_dir(spark, store_dir, "yearly_load")
+    if not load_years(spark, records, root, stop_after=stop_after):
+        return None
     return read_yearly_store(spark, root)
 
 

@@ -134,8 +134,8 @@ def map_points(spark: SparkSession, base_dir: str, spec=None, outcome: str = "su
                by_name_only: bool = False) -> DataFrame:
     """Located offices with the outcome (0 when none) and a marker radius scaled to 4..12.
 
-    by_name_only joins values by office name alone (offices of the same name in several states then
-    share one merged value), as the original map did; off by default.
+    by_name_only joins values by office name alone, so offices of the same name in several states share
+    one merged value (the looser join of simpler maps, kept for comparison); off by default.
     """
     rows = M.apply_filter(base.dashboard_rows(spark, base_dir), spec or M.FilterSpec())
     keys = ["po_office"] if by_name_only else ["po_office", "state_name"]

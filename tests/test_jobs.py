@@ -344,3 +344,12 @@ def test_insert_ignore_adds_new_columns(spark):
     out = U.insert_ignore(stored, batch, order=["x"])
     rows = sorted(map(tuple, out.select("usscidn", "x", "extra").collect()), key=str)
     assert rows == sorted([("1", "a", None), ("2", "c", "n2"), (None, "d", None)], key=str)
+
+
+def test_yearly_load_job_resumes_a_stopped_run(spark, scratch_dir):
+    base_dir = data_dir("sf0.001")
+    root = os.path.join(scratch_dir, "yearly_job")
+    assert loads.yearly_load_with_restart(spark, base_dir, load_root=root, stop_after=4) is None
+    final = loads.yearly_load_with_restart(spark, base_dir, load_root=root)
+    want = loads.case_store(spark, base_dir)
+    assert final.count() == want.count() and final.exceptAll(want).count() == 0

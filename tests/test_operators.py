@@ -208,3 +208,15 @@ def test_delimited_extract_reader_keeps_text(spark, scratch_dir):
     assert df.columns == ["usscidn", "district", "po_office", "name"]
     rows = sorted(map(tuple, df.collect()))
     assert rows == [("0001", "05", " 7", "Muñoz"), ("0002", ".", None, "x")]
+
+
+def test_declared_event_counts_equal_unpivot_counts(spark):
+    rows = [
+        ("1", 2020, "2", "3", "4", None), ("1", 2020, "2", "3", "4", None),
+        ("2", 2020, " 1 ", None, None, None), ("3", 2020, None, "5", None, None),
+        ("4", 2020, "9", "1", "2", "3"), ("5", 2021, "0", "1", None, None), ("6", 2021, "x", "1", None, None),
+    ]
+    df = spark.createDataFrame(rows, "usscidn STRING, fiscal_year INT, eventnum STRING, chpts1 STRING, chpts2 STRING, chpts3 STRING")
+    direct = {(r[0], r[1]): r[2] for r in H.declared_event_counts(df).collect()}
+    via_rows = {(r[0], r[1]): r[2] for r in H.events_per_case(H.unpivot_events(df)).collect()}
+    assert direct == via_rows == {("1", 2020): 4, ("2", 2020): 1, ("4", 2020): 3}
