@@ -117,12 +117,13 @@ def map_layer(spark: SparkSession, base_dir: str, spec=None, geo: str = "state_n
     return rows.withColumn("label", F.concat(F.col("geo_value"), F.lit(": "), value_label(F.col("value"), outcome)))
 
 
-MAP_LAYER_SQL = METRIC_BY_GEO_SQL.replace("SELECT geo_value,", "SELECT geo_value AS mg,", 1)
-MAP_LAYER_SQL = (
-    "WITH m AS (" + MAP_LAYER_SQL + "), a AS (SELECT DISTINCT state AS geo_value FROM office_codes), "
-    "v AS (SELECT a.geo_value, coalesce(m.value, 0.0) AS value FROM a LEFT JOIN m ON a.geo_value = m.mg) "
-    "SELECT geo_value, value, geo_value || ': ' || printf('%.2f', round(value * 100, 2)) || '%' AS label FROM v"
-)
+MAP_LAYER_SQL = DASHBOARD_WITH + f""",
+m AS (SELECT geo_value AS mg, CASE WHEN t = 0 THEN NULL ELSE s / t END AS value
+      FROM (SELECT state_name AS geo_value, sum(supervised_release_flag) AS s, sum(total_sentenced) AS t FROM dash
+            WHERE age IS NOT NULL AND fiscal_year IS NOT NULL GROUP BY 1)),
+a AS (SELECT DISTINCT state AS geo_value FROM office_codes),
+v AS (SELECT a.geo_value, coalesce(m.value, 0.0) AS value FROM a LEFT JOIN m ON a.geo_value = m.mg)
+SELECT geo_value, value, geo_value || ': ' || printf('%.2f', round(value * 100, 2)) || '%' AS label FROM v"""
 
 
 def _min_max(df: DataFrame, column: str) -> tuple[float | None, float | None]:
