@@ -12,6 +12,7 @@ import pytest
 from support import assert_same, data_dir, duck, duck_rows, spark_rows
 
 MODULES = [
+    "casework.plans.batch",
     "casework.plans.dashboard",
     "casework.plans.decoding",
     "casework.plans.history",
