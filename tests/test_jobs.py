@@ -353,3 +353,16 @@ def test_yearly_load_job_resumes_a_stopped_run(spark, scratch_dir):
     final = loads.yearly_load_with_restart(spark, base_dir, load_root=root)
     want = loads.case_store(spark, base_dir)
     assert final.count() == want.count() and final.exceptAll(want).count() == 0
+
+
+def test_shadowed_keys_never_match_under_first_policy(spark):
+    base_dir = data_dir(SF)
+    from casework.plans import statutes
+
+    keys = [(r["seq"], r["key"]) for r in statutes.statute_dictionary(spark, base_dir).collect()]
+    shadowed = {k for s, k in keys if any(s2 < s and k.startswith(k2) for s2, k2 in keys)}
+    assert shadowed
+    matched = {r[0] for r in statutes.statute_match(spark, base_dir).select("fsa_matching_title").distinct().collect()}
+    assert not (matched & shadowed)
+    longest = {r[0] for r in statutes.statute_match_longest(spark, base_dir).select("fsa_matching_title").distinct().collect()}
+    assert longest & shadowed
