@@ -116,7 +116,7 @@ def cube_year_refresh(
 ) -> DataFrame:
     """Cube of the rows delivered before `cutoff`, refreshed with the later delivery (touched years only)."""
     records = read_table(spark, base_dir, "case_records")
-    t = F.to_timestamp(F.lit(cutoff))
+    t = F.to_timestamp_ntz(F.lit(cutoff))
     path = f"{store.run_dir(spark, store_dir, 'cube_refresh')}/case_cube"
     write_cube(spark, base_dir, records.filter(F.col("delivered_at") < t), path)
     refresh_cube_years(spark, base_dir, records, records.filter(F.col("delivered_at") >= t), path)

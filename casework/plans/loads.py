@@ -98,8 +98,8 @@ def append_distinct(
     """Store of the rows delivered before `cutoff`, then the batch delivered at or after it appended."""
     records = read_table(spark, base_dir, "case_records")
     store_path = f"{store.run_dir(spark, store_dir, 'append_distinct')}/case_store"
-    before = records.filter(F.col("delivered_at") < F.to_timestamp(F.lit(cutoff)))
-    after = records.filter(F.col("delivered_at") >= F.to_timestamp(F.lit(cutoff)))
+    before = records.filter(F.col("delivered_at") < F.to_timestamp_ntz(F.lit(cutoff)))
+    after = records.filter(F.col("delivered_at") >= F.to_timestamp_ntz(F.lit(cutoff)))
     append_batch(spark, store_path, before)
     append_batch(spark, store_path, after)
     return spark.read.parquet(store_path).select(*CASE_CONTENT_COLUMNS)
@@ -120,7 +120,7 @@ def insert_ignore(
     """
     records = read_table(spark, base_dir, "case_records")
     root = store.run_dir(spark, store_dir, "insert_ignore")
-    t = F.to_timestamp(F.lit(cutoff))
+    t = F.to_timestamp_ntz(F.lit(cutoff))
     first = store.publish(U.insert_ignore(None, records.filter(F.col("delivered_at") < t)), root, "store")
     second = U.insert_ignore(spark.read.parquet(first), records.filter(F.col("delivered_at") >= t))
     path = store.publish(second, root, "store")

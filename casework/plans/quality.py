@@ -124,7 +124,7 @@ SCHEMA_DRIFT_REPORT_SQL = "\nUNION ALL ".join(
 def late_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Files with rows delivered on or after 1 January of fiscal_year + 2: counts and first/last times."""
     records = read_table(spark, base_dir, "case_records")
-    deadline = F.make_timestamp(F.col("fiscal_year") + 2, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    deadline = F.make_timestamp_ntz(F.col("fiscal_year") + 2, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     late = records.filter(F.col("delivered_at") >= deadline)
     return late.groupBy("source_file", "fiscal_year").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),

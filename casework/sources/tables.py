@@ -1,7 +1,8 @@
 """Readers for the input tables, with explicit schemas.
 
 Case files are always read with a fixed all-text schema (never inferred): codes arrive as text, and an
-inferred type would turn '05' into 5 or fail on a sentinel. Parquet inputs are read column-pruned by
+inferred type would turn '05' into 5 or fail on a sentinel. Delivery times carry no zone and are read as
+TIMESTAMP_NTZ, so days and deadlines never shift with the session's time zone. Parquet inputs are read column-pruned by
 Catalyst; filters on `fiscal_year` reach the scan.
 """
 
@@ -31,7 +32,7 @@ CASE_RECORDS_SCHEMA = T.StructType(
         T.StructField("usscidn", T.StringType()),
         T.StructField("source_file", T.StringType()),
         T.StructField("line_no", T.LongType()),
-        T.StructField("delivered_at", T.TimestampType()),
+        T.StructField("delivered_at", T.TimestampNTZType()),
         T.StructField("fiscal_year", T.IntegerType()),
     ]
     + [T.StructField(c, T.StringType()) for c in CASE_CODE_COLUMNS]
