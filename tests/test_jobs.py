@@ -366,3 +366,20 @@ def test_shadowed_keys_never_match_under_first_policy(spark):
     assert not (matched & shadowed)
     longest = {r[0] for r in statutes.statute_match_longest(spark, base_dir).select("fsa_matching_title").distinct().collect()}
     assert longest & shadowed
+
+
+def test_delivery_days_do_not_depend_on_session_time_zone(spark):
+    from casework.plans import quality
+    from casework.streaming import deliveries
+    from support import assert_same, duck, duck_rows, spark_rows
+
+    base_dir = data_dir(SF)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for job, sql in ((quality.late_deliveries, quality.LATE_DELIVERIES_SQL),
+                         (deliveries.stream_daily_deliveries, deliveries.STREAM_DAILY_DELIVERIES_SQL)):
+            df = job(spark, base_dir)
+            assert_same(spark_rows(df), duck_rows(duck(base_dir), sql, df.columns), job.__name__)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
