@@ -160,13 +160,16 @@ FROM d GROUP BY usscidn HAVING sum(n) > 1"""
 
 # ---------------------------------------------------------------- yearly commits with restart
 
+MARKER_SCHEMA = "fiscal_year INT, path STRING"
+
+
 def committed_years(spark: SparkSession, root: str) -> dict[int, str]:
     """{fiscal_year: data path} of the committed years of a yearly load (one small marker per year)."""
     markers = [c for c in store.list_children(spark, f"{root}/commits") if c.startswith("fiscal_year=")]
     done = [m for m in markers if store.is_committed(spark, f"{root}/commits/{m}")]
     if not done:
         return {}
-    rows = spark.read.json([f"{root}/commits/{m}" for m in done]).collect()
+    rows = spark.read.schema(MARKER_SCHEMA).json([f"{root}/commits/{m}" for m in done]).collect()
     return {int(r["fiscal_year"]): r["path"] for r in rows}
 
 
@@ -184,7 +187,7 @@ def load_years(spark: SparkSession, records: DataFrame, root: str, stop_after: i
             return False
         path = f"{root}/years/fiscal_year={year}/{store.new_version()}"
         U.distinct_content(records.filter(F.col("fiscal_year") == year)).write.mode("errorifexists").parquet(path)
-        marker = spark.createDataFrame([(int(year), path)], "fiscal_year INT, path STRING")
+        marker = spark.createDataFrame([(int(year), path)], MARKER_SCHEMA)
         marker.coalesce(1).write.mode("overwrite").json(f"{root}/commits/fiscal_year={year}")
     return True
 
