@@ -7,7 +7,6 @@ the case table (all delivered columns of the kept rows) as a committed store ver
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casework.functions import labels as L
 from casework.functions.codes import code
