@@ -41,16 +41,16 @@ def content_digest() -> F.Column:
 
 # ---------------------------------------------------------------- ingest
 
-def ingest_stream(rows: DataFrame, sink: str, checkpoint: str):
+def _trigger(writer, processing_time: str | None):
+    """Run once over what has arrived (default) or continuously every `processing_time`."""
+    return writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+
+
+def ingest_stream(rows: DataFrame, sink: str, checkpoint: str, processing_time: str | None = None):
     """Start the deduplicating ingest of a stream of delivered rows into a parquet sink."""
     distinct = rows.withColumn("_digest", content_digest()).dropDuplicates(["_digest"]).select(*CASE_CONTENT_COLUMNS)
-    return (
-        distinct.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("fiscal_year")
-        .trigger(availableNow=True)
-        .start(sink)
-    )
+    writer = distinct.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("fiscal_year")
+    return _trigger(writer, processing_time).start(sink)
 
 
 def stream_case_ingest(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -79,14 +79,10 @@ def latest_per_case(rows: DataFrame) -> DataFrame:
     )
 
 
-def year_district_stream(rows: DataFrame, checkpoint: str):
+def year_district_stream(rows: DataFrame, checkpoint: str, processing_time: str | None = None):
     """Start the per-case aggregation; its state is the live case table the counts are read from."""
-    return (
-        latest_per_case(rows).writeStream.outputMode("update").format("noop")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = latest_per_case(rows).writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+    return _trigger(writer, processing_time).start()
 
 
 def current_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -118,18 +114,14 @@ SELECT fiscal_year, district, CAST(count(*) AS BIGINT) AS n_cases FROM latest GR
 
 # ---------------------------------------------------------------- daily deliveries
 
-def daily_stream(rows: DataFrame, checkpoint: str):
+def daily_stream(rows: DataFrame, checkpoint: str, processing_time: str | None = None):
     """Start the streaming count of rows per (delivery day, file, fiscal year); its state is the result."""
     with_day = rows.withColumn("delivery_day", F.to_date("delivered_at"))
     per_file = with_day.groupBy("delivery_day", "source_file", "fiscal_year").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
-    return (
-        per_file.writeStream.outputMode("update").format("noop")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = per_file.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+    return _trigger(writer, processing_time).start()
 
 
 def daily_counts(spark: SparkSession, checkpoint: str) -> DataFrame:

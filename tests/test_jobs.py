@@ -383,3 +383,22 @@ def test_delivery_days_do_not_depend_on_session_time_zone(spark):
             assert_same(spark_rows(df), duck_rows(duck(base_dir), sql, df.columns), job.__name__)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_continuous_counts_pick_up_new_files(spark, scratch_dir):
+    base_dir = data_dir("sf0.001")
+    src = os.path.join(scratch_dir, "continuous")
+    rows = base.case_records(spark, base_dir)
+    rows.filter(F.col("fiscal_year") <= 2019).coalesce(1).write.mode("append").parquet(src)
+    cp = os.path.join(scratch_dir, "continuous_cp")
+    query = deliveries.year_district_stream(deliveries.delivered_rows(spark, src, "part-*.parquet"), cp, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        first = deliveries.current_counts(spark, cp).agg(F.sum("n_cases")).collect()[0][0]
+        rows.filter(F.col("fiscal_year") > 2019).coalesce(1).write.mode("append").parquet(src)
+        query.processAllAvailable()
+        second = deliveries.current_counts(spark, cp).agg(F.sum("n_cases")).collect()[0][0]
+    finally:
+        query.stop()
+    assert first == base.case_rows(spark, base_dir).filter("fiscal_year <= 2019").count()
+    assert second == base.case_rows(spark, base_dir).count()
