@@ -126,7 +126,7 @@ def export_table(spark: SparkSession, base_dir: str, spec: M.FilterSpec | None =
     block_rows = block.select(F.inline(F.array(line(F.lit(big + 1) + F.col("_order"), [F.col("filter"), F.col("value")]))))
     out = header.unionByName(data).unionByName(block_header).unionByName(block_rows).orderBy("_k").drop("_k")
     store.write_single_csv(out, store.store_root(spark, store_dir), "export_table", header=False)
-    return table.select(*names)
+    return table.orderBy("row_order").select(*names)
 
 
 EXPORT_TABLE_SQL = f"""

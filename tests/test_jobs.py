@@ -402,3 +402,26 @@ def test_continuous_counts_pick_up_new_files(spark, scratch_dir):
         query.stop()
     assert first == base.case_rows(spark, base_dir).filter("fiscal_year <= 2019").count()
     assert second == base.case_rows(spark, base_dir).count()
+
+
+def test_export_file_layout(spark, scratch_dir):
+    import csv
+
+    from casework.plans import exports
+
+    store_dir = os.path.join(scratch_dir, "export_store")
+    table = exports.export_table(spark, data_dir(SF), store_dir=store_dir).collect()
+    files = glob.glob(os.path.join(store_dir, "export_table", "*", "part-*.csv"))
+    assert len(files) == 1
+    with open(files[0], newline="") as f:
+        lines = list(csv.reader(f))
+    assert lines[0] == ["Geography", "Probation Sentence Count", "Supervised Release Count", "Total Sentenced",
+                        "Supervised Release Rate", "Probation Sentence Rate"]
+    data = lines[1:1 + len(table)]
+    assert [row[0] for row in data] == [r["geography"] for r in table]
+    block = lines[1 + len(table):]
+    assert block[0][:2] == ["Filter", "Value"]
+    assert [row[0] for row in block[1:]] == ["Age Range", "Fiscal Years", "Race", "Education", "Sex",
+                                            "Offense Category", "Sentence Type", "Geography", "Outcome"]
+    rates = [float(row[4].rstrip("%")) for row in data if row[4]]
+    assert rates == sorted(rates, reverse=True)
