@@ -425,3 +425,18 @@ def test_export_file_layout(spark, scratch_dir):
                                             "Offense Category", "Sentence Type", "Geography", "Outcome"]
     rates = [float(row[4].rstrip("%")) for row in data if row[4]]
     assert rates == sorted(rates, reverse=True)
+
+
+def test_filter_summary_describes_a_spec(spark):
+    from casework.operators.metrics import FilterSpec
+    from casework.plans import exports
+
+    spec = FilterSpec(age=(20, 30), race=["White", "Black"], sex=[], offense=["All", "Fraud"])
+    got = dict(map(tuple, exports.filter_summary(spark, data_dir(SF), spec=spec, geo="po_office",
+                                                  outcome="total_sentenced").collect()))
+    years = base.dashboard_rows(spark, data_dir(SF)).agg(F.min("fiscal_year"), F.max("fiscal_year")).collect()[0]
+    assert got == {
+        "Age Range": "20 - 30", "Fiscal Years": f"{years[0]} - {years[1]}", "Race": "White, Black",
+        "Education": "All", "Sex": "None", "Offense Category": "All", "Sentence Type": "All",
+        "Geography": "po_office", "Outcome": "total_sentenced",
+    }
