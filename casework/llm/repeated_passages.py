@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from casework.llm.components import checkpointed
 from casework.llm.sketch import maybe_repeated, repeated_bits
 from casework.llm.words import GRAM_BASE, Words, gram_hashes, slices, spans_hash
 
@@ -47,42 +48,43 @@ def strip_repeated_passages(
         F.xxhash64(id_column, text_column).alias("k1"),
         F.xxhash64(F.lit(1), text_column, id_column).alias("k2"),
     )
-    bits = repeated_bits(keyed.select("text"), lambda batches: _anchor_keys(batches, window), cells)
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    context = docs.sparkSession.sparkContext
+    texts = keyed.select("text")
+    repeated = context.broadcast(repeated_bits(texts, lambda batches: _anchor_keys(batches, window), cells))
 
-    places = keyed.select("k1", "k2", "text").mapInArrow(
-        lambda batches: _places(batches, window, shared.value, cells),
-        "anchor long, stretch long, k1 long, k2 long, start int, size int",
-    )
-    contents = keyed.select("k1", "k2", "text").mapInArrow(
-        lambda batches: _contents(batches, window, shared.value, cells),
-        "anchor long, stretch long, k1 long, k2 long, start int, times int, windows array<long>",
+    counted = texts.mapInArrow(
+        lambda batches: _contents(batches, window, repeated.value, cells, with_windows=False),
+        "anchor long, stretch long, times int",
     )
-    stretches = contents.groupBy("anchor", "stretch").agg(
-        F.sum("times").alias("times"),
-        F.first("k1").alias("k1"),
-        F.first("k2").alias("k2"),
-        F.first("start").alias("start"),
-        F.first("windows").alias("windows"),
+    stretches = checkpointed(counted.groupBy("anchor", "stretch").agg(F.sum("times").alias("times")))
+    open_anchors = stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.min("times").alias("fewest"))
+    open_anchors = open_anchors.where("n > 1 and fewest = 1").select("anchor")
+    compared = context.broadcast(repeated_bits(open_anchors, _twice, cells))
+
+    contents = texts.mapInArrow(
+        lambda batches: _contents(batches, window, compared.value, cells, with_windows=True),
+        "anchor long, stretch long, times int, windows array<long>",
     )
-    whole = contents.groupBy("anchor", "stretch").agg(F.sum("times").alias("times")).where("times > 1")
-    copied = places.join(whole.select("anchor", "stretch"), ["anchor", "stretch"]).select("k1", "k2", "start", "size")
-
-    single = stretches.select(
-        "anchor", "stretch", "times", "k1", "k2", "start", F.posexplode("windows").alias("at", "window")
+    compact = contents.groupBy("anchor", "stretch").agg(F.sum("times").alias("times"), F.first("windows").alias("windows"))
+    single = checkpointed(compact).select("anchor", "stretch", "times", F.posexplode("windows").alias("at", "window"))
+    in_several = single.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window")
+    partly = (
+        single.where("times = 1").join(in_several, ["anchor", "window"]).groupBy("anchor", "stretch")
+    ).agg(F.collect_list("at").alias("at"))
+    marked = (
+        stretches.where("times > 1")
+        .select("anchor", "stretch", F.lit(None).cast("array<int>").alias("at"))
+        .unionByName(partly)
     )
-    in_several = (
-        single.groupBy("anchor", "window")
-        .agg(F.min("stretch").alias("low"), F.max("stretch").alias("high"), F.min("times").alias("fewest"))
-        .where("low <> high and fewest = 1")
-        .select("anchor", "window")
+    places = keyed.select("k1", "k2", "text").mapInArrow(
+        lambda batches: _places(batches, window, repeated.value, cells),
+        "anchor long, stretch long, k1 long, k2 long, start int, size int",
     )
-    partly = (
-        single.where("times = 1")
-        .join(in_several, ["anchor", "window"])
-        .select("k1", "k2", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("size"))
+    spans = F.when(F.col("at").isNull(), F.array(F.struct("start", "size"))).otherwise(
+        F.transform("at", lambda at: F.struct((F.col("start") + at).alias("start"), F.lit(1).alias("size")))
     )
-    found = copied.unionByName(partly).groupBy("k1", "k2").agg(F.collect_list(F.struct("start", "size")).alias("found"))
+    found = places.join(marked, ["anchor", "stretch"]).select("k1", "k2", spans.alias("spans"))
+    found = found.groupBy("k1", "k2").agg(F.flatten(F.collect_list("spans")).alias("found"))
     schema = StructType(
         [
             StructField(id_column, docs.schema[id_column].dataType),
@@ -143,39 +145,50 @@ def _anchor_keys(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[np.
         yield _anchored(batch.column("text"), window)[3]
 
 
+def _twice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Keys to be marked in a sketch, each given twice."""
+    for batch in batches:
+        yield np.repeat(batch.column(0).to_numpy().view(np.uint64), 2)
+
+
 def _runs(batches: Iterator[pa.RecordBatch], window: int, bits: np.ndarray, cells: int) -> Iterator[tuple]:
-    """Runs of windows with a possibly repeated anchor."""
+    """Stretches whose anchor is marked: the slice, row, first window in the row and slice, windows, two hashes."""
     for batch in slices(batches):
         row, start, size, anchor, hashes, first = _anchored(batch.column("text"), window)
         keep = maybe_repeated(anchor, bits, cells)
         if keep.any():
             row, start, size, anchor = row[keep], start[keep], size[keep], anchor[keep]
             stretch = spans_hash(hashes, start, start + size + window - 1, GRAM_BASE)
-            k1, k2 = (batch.column(k).to_numpy()[row] for k in ("k1", "k2"))
-            yield anchor.view(np.int64), stretch.view(np.int64), k1, k2, start - first[row], size, start, hashes
+            yield batch, row, start - first[row], start, size, anchor.view(np.int64), stretch.view(np.int64), hashes
 
 
 def _places(batches: Iterator[pa.RecordBatch], window: int, bits: np.ndarray, cells: int) -> Iterator[pa.RecordBatch]:
+    """Where each stretch stands."""
     names = ["anchor", "stretch", "k1", "k2", "start", "size"]
-    for anchor, stretch, k1, k2, inside, size, _, _ in _runs(batches, window, bits, cells):
+    for batch, row, inside, _, size, anchor, stretch, _ in _runs(batches, window, bits, cells):
+        k1, k2 = (batch.column(k).to_numpy()[row] for k in ("k1", "k2"))
         yield pa.record_batch([anchor, stretch, k1, k2, inside.astype(np.int32), size.astype(np.int32)], names)
 
 
-def _contents(batches: Iterator[pa.RecordBatch], window: int, bits: np.ndarray, cells: int) -> Iterator[pa.RecordBatch]:
-    """Distinct stretches of each slice with their window hashes."""
-    names = ["anchor", "stretch", "k1", "k2", "start", "times", "windows"]
-    for anchor, stretch, k1, k2, inside, size, start, hashes in _runs(batches, window, bits, cells):
+def _contents(
+    batches: Iterator[pa.RecordBatch], window: int, bits: np.ndarray, cells: int, with_windows: bool
+) -> Iterator[pa.RecordBatch]:
+    """Distinct stretches of each slice, how often they stand there, and the hashes of their windows if wanted."""
+    for _, _, _, start, size, anchor, stretch, hashes in _runs(batches, window, bits, cells):
         order = np.lexsort((stretch, anchor))
         new = np.ones(len(order), dtype=bool)
         new[1:] = (np.diff(anchor[order]) != 0) | (np.diff(stretch[order]) != 0)
         heads = np.flatnonzero(new)
-        times, pick = np.diff(np.append(heads, len(order))), order[heads]
-        offsets = np.concatenate([[0], np.cumsum(size[pick])])
-        every = np.repeat(start[pick] - offsets[:-1], size[pick]) + np.arange(offsets[-1])
-        windows = spans_hash(hashes, every, every + window, GRAM_BASE).view(np.int64)
-        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), windows)
-        columns = [anchor[pick], stretch[pick], k1[pick], k2[pick], inside[pick].astype(np.int32), times.astype(np.int32)]
-        yield pa.record_batch([*columns, lists], names)
+        pick = order[heads]
+        columns = [anchor[pick], stretch[pick], np.diff(np.append(heads, len(order))).astype(np.int32)]
+        names = ["anchor", "stretch", "times"]
+        if with_windows:
+            offsets = np.concatenate([[0], np.cumsum(size[pick])])
+            every = np.repeat(start[pick] - offsets[:-1], size[pick]) + np.arange(offsets[-1])
+            windows = spans_hash(hashes, every, every + window, GRAM_BASE).view(np.int64)
+            columns.append(pa.ListArray.from_arrays(offsets.astype(np.int32), windows))
+            names.append("windows")
+        yield pa.record_batch(columns, names)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int, id_column: str) -> Iterator[pa.RecordBatch]:
