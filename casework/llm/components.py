@@ -2,29 +2,23 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """The rows of df, written to the session's shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share: `spark.checkpoint.dir`, else one inside the session's warehouse."""
+    return spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
 
-    The folder is `spark.checkpoint.dir`. Only a session without it gets one, inside its warehouse folder.
-    """
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of df, written to the shared folder."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_checkpoint_dir(df.sparkSession))
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
 
 
-def _checkpoint_dir(spark: SparkSession) -> str:
-    return spark.conf.get("spark.checkpoint.dir", None) or os.path.join(
-        spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints"
-    )
-
-
 def components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each node of `links` (columns a, b): columns node, component.
 

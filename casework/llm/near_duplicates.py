@@ -8,8 +8,11 @@
    probability equal to their similarity.
 3. Classes that agree in a whole band of BAND coordinates are candidates. A pair of similarity 0.85 misses all
    24 bands with a probability below one in a million.
-4. Candidates are confirmed on their full sets. In each bucket the members are first compared with one pivot,
-   then with several; only members that are still in different groups are compared pair by pair.
+4. Shingles that no other candidate has can't be shared. Counting them (in a count-min sketch, which never takes
+   a shared shingle for an unshared one) bounds the similarity of any pair from above. Most members of a large
+   group of loosely similar texts are settled by this bound alone.
+5. The other candidates are confirmed on their full sets. In each bucket the members are first compared with one
+   pivot, then with several; only members that are still in different groups are compared pair by pair.
 """
 
 from __future__ import annotations
@@ -23,9 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from casework.llm.components import checkpointed, components
+from casework.llm.sketch import maybe_repeated, repeated_bits
 from casework.llm.words import GRAM_BASE, Words, mix, slices, spans_hash
 
 COORDINATES, BAND = 120, 5
+CELLS = 1 << 27
 _ROW_BITS = 12
 
 
@@ -63,6 +68,7 @@ def near_duplicate_groups(
         .dropDuplicates(["id"])
         .mapInArrow(lambda batches: _sets(batches, shingle), set_schema)
     )
+    members = _reachable(members, sets, percent)
     groups = _grouped(members, sets, percent)
 
     same_set = sketched.join(classes, ["k1", "k2"], "left").select("id", "n", F.coalesce("rep", "id").alias("rep"))
@@ -82,6 +88,15 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicate_groups(spark.read.parquet(f"{base_dir}/documents.parquet"), percent=85, shingle=5)
 
 
+def _reachable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members with `common`, the number of their shingles that others may have, if that can reach the similarity."""
+    bits = repeated_bits(sets.select("shingles"), _set_values, CELLS)
+    shared = sets.sparkSession.sparkContext.broadcast(bits)
+    schema = StructType([sets.schema["rep"], StructField("common", IntegerType())])
+    common = sets.mapInArrow(lambda batches: _common(batches, shared.value), schema)
+    return checkpointed(members.join(common, "rep").where(F.col("common") * 100 >= F.col("n") * percent))
+
+
 def _grouped(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (node, component) of the links among members of the same bucket."""
     spark = members.sparkSession
@@ -89,7 +104,7 @@ def _grouped(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     tested, groups = links, links.toDF("node", "component")
     for pivots in (1, 8, None):
         grouped = members.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
-            "bucket", "rep", "n", F.coalesce("component", "rep").alias("component")
+            "bucket", "rep", "n", "common", F.coalesce("component", "rep").alias("component")
         )
         mixed = (
             grouped.groupBy("bucket")
@@ -101,16 +116,21 @@ def _grouped(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         other = open_members
         if pivots:
             chosen = other.groupBy("bucket", F.pmod(F.xxhash64("rep"), F.lit(pivots))).agg(
-                F.min(F.struct("rep", "n", "component")).alias("pivot")
+                F.min(F.struct("rep", "n", "common", "component")).alias("pivot")
             )
             other = chosen.select("bucket", "pivot.*")
         other = other.select(
-            "bucket", F.col("rep").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b")
+            "bucket",
+            F.col("rep").alias("b"),
+            F.col("n").alias("n_b"),
+            F.col("common").alias("common_b"),
+            F.col("component").alias("component_b"),
         )
+        most = F.least("common", "common_b")
         pairs = (
             open_members.join(other, "bucket")
             .where("rep <> b and component <> component_b")
-            .where(F.least("n", "n_b") * F.lit(100) >= F.greatest("n", "n_b") * F.lit(percent))
+            .where(most * 100 >= (F.col("n") + F.col("n_b") - most) * percent)
             .select(F.greatest("rep", "b").alias("a"), F.least("rep", "b").alias("b"))
             .distinct()
             .join(tested, ["a", "b"], "left_anti")
@@ -163,6 +183,19 @@ def _sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Record
         yield pa.record_batch([batch.column("id"), lists], ["rep", "shingles"])
 
 
+def _set_values(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        yield batch.column("shingles").flatten().to_numpy().view(np.uint64)
+
+
+def _common(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch.column("shingles").value_lengths().to_numpy(zero_copy_only=False)
+        shared = maybe_repeated(batch.column("shingles").flatten().to_numpy().view(np.uint64), bits, CELLS)
+        total = np.concatenate([[0], np.cumsum(shared)])[np.concatenate([[0], np.cumsum(sizes)])]
+        yield pa.record_batch([batch.column("rep"), np.diff(total).astype(np.int32)], ["rep", "common"])
+
+
 def _sketches(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     for batch, row, values, first in _shingled(batches, shingle):
         keys = []

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from casework.llm.components import checkpointed
-from casework.llm.sketch import maybe_repeated, repeated_bits
+from casework.llm.sketch import marked_bits, maybe_repeated, repeated_bits
 from casework.llm.words import GRAM_BASE, Words, gram_hashes, slices, spans_hash
 
 ANCHOR = 8
@@ -59,7 +59,7 @@ def strip_repeated_passages(
     stretches = checkpointed(counted.groupBy("anchor", "stretch").agg(F.sum("times").alias("times")))
     open_anchors = stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.min("times").alias("fewest"))
     open_anchors = open_anchors.where("n > 1 and fewest = 1").select("anchor")
-    compared = context.broadcast(repeated_bits(open_anchors, _twice, cells))
+    compared = context.broadcast(marked_bits(open_anchors, cells))
 
     contents = texts.mapInArrow(
         lambda batches: _contents(batches, window, compared.value, cells, with_windows=True),
@@ -145,12 +145,6 @@ def _anchor_keys(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[np.
         yield _anchored(batch.column("text"), window)[3]
 
 
-def _twice(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Keys to be marked in a sketch, each given twice."""
-    for batch in batches:
-        yield np.repeat(batch.column(0).to_numpy().view(np.uint64), 2)
-
-
 def _runs(batches: Iterator[pa.RecordBatch], window: int, bits: np.ndarray, cells: int) -> Iterator[tuple]:
     """Stretches whose anchor is marked: the slice, row, first window in the row and slice, windows, two hashes."""
     for batch in slices(batches):

@@ -52,6 +52,11 @@ def repeated_bits(
     return bits.reshape(ROWS, -1)
 
 
+def marked_bits(keys: DataFrame, cells: int) -> np.ndarray:
+    """Bits of the cells of the keys in the first column of `keys`."""
+    return repeated_bits(keys, lambda batches: (np.repeat(b.column(0).to_numpy().view(np.uint64), 2) for b in batches), cells)
+
+
 def maybe_repeated(keys: np.ndarray, bits: np.ndarray, cells: int) -> np.ndarray:
     """Whether each key may have been counted twice; never false for a key that was."""
     found = np.ones(len(keys), dtype=bool)

@@ -22,6 +22,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_NO_LETTER_OR_DIGIT = ~np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -47,23 +48,46 @@ def powers(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
+class Spans:
+    """Hashes of any spans of a sequence of 64-bit values, from one pass of running sums."""
+
+    def __init__(self, values: np.ndarray, base: int):
+        self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * powers(base, len(values)), out=self.sums[1:])
+        self.inverse = powers(pow(base, -1, 2**64), len(values) + 1)
+
+    def raw(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self.sums[ends] - self.sums[starts]) * self.inverse[starts]
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of values[start:end] for each pair of positions."""
+        return mix(self.raw(starts, ends))
+
+
 def spans_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Hash of values[start:end] for each pair of positions."""
-    n = len(values)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(values * powers(base, n), out=sums[1:])
-    inverse = pow(base, -1, 2**64)
-    return mix((sums[ends] - sums[starts]) * powers(inverse, n + 1)[starts])
+    return Spans(values, base).hashes(starts, ends)
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of each range, one range after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
+
+
+def code_points(text: str) -> np.ndarray:
+    """Characters of a text as numbers."""
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
 
 
 class Words:
     """Words of a slice of texts: byte positions `starts`, `ends`; words of row i are first[i]:first[i + 1]."""
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, split_punctuation: bool = False):
         self.data, self.offsets = text_bytes(texts)
         if lower:
             self.data = _LOWER[self.data]
-        inside = ~_SPACE[self.data]
+        inside = ~(_NO_LETTER_OR_DIGIT if split_punctuation else _SPACE)[self.data]
         n = len(inside)
         edge = np.zeros(n + 1, dtype=bool)
         edge[self.offsets] = True
