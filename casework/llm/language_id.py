@@ -84,7 +84,9 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 4.
     held, used = order[::5], np.setdiff1d(order, order[::5]) if len(order) > 10 else order
     embeddings = np.zeros((BUCKETS, WIDTH))
     model = LanguageModel(languages, embeddings, rng.normal(0, 1, (WIDTH, len(languages))))
-    grams, first = subwords(pa.array(texts, pa.string()))
+    parts = [subwords(pa.array(texts[k : k + 256], pa.string())) for k in range(0, len(texts), 256)]
+    grams = np.concatenate([part.astype(np.int32) for part, _ in parts])
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(heads) for _, heads in parts]))])
     batch = 32
     steps = epochs * -(-len(used) // batch)
     for step in range(steps):
@@ -101,7 +103,9 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 4.
         model.weights -= pace * mean.T @ error
         for k in range(WIDTH):
             embeddings[:, k] -= np.bincount(own, pull[:, k], BUCKETS)
-    raw = model.logits(pa.array([texts[k] for k in held], pa.string()))
+    raw = np.concatenate(
+        [model.logits(pa.array([texts[k] for k in held[a : a + 256]], pa.string())) for a in range(0, len(held), 256)]
+    )
     losses = {t: -np.log(softmax(raw / t)[np.arange(len(held)), target[held]] + 1e-12).mean() for t in np.geomspace(0.1, 10, 41)}
     model.temperature = float(min(losses, key=losses.get))
     chosen = softmax(raw / model.temperature)
@@ -121,7 +125,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 def train_on(docs: DataFrame, per_language: int = 1000) -> LanguageModel:
     """Fit a model on about `per_language` labelled rows of each language (columns doc_id, text, lang).
 
-    Of each sampled text it learns one excerpt of up to 2,000 characters and one of 20 to 200 characters, both from
+    Of each sampled text it learns one excerpt of up to 1,000 characters and one of 20 to 200 characters, both from
     a random place. Without any labelled row the model knows no language.
     """
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
@@ -133,7 +137,7 @@ def train_on(docs: DataFrame, per_language: int = 1000) -> LanguageModel:
     sample = (
         labelled.join(sizes, "lang")
         .where(chance < per_language * 1_000_000)
-        .select("doc_id", "lang", cut(F.lit(2000)).alias("long"), cut(length.cast("int")).alias("short"))
+        .select("doc_id", "lang", cut(F.lit(1000)).alias("long"), cut(length.cast("int")).alias("short"))
         .orderBy("doc_id", "long")
         .collect()
     )

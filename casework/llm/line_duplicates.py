@@ -51,6 +51,7 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
             f"l1 long, l2 long, doc_id {id_type}, key long, line int, content string",
         )
     )
+    marked.destroy()
     place = F.struct("doc_id", "key", "line")
     distinct = checkpointed(
         lines.groupBy("l1", "l2").agg(

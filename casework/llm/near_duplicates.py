@@ -12,7 +12,7 @@
    a shared shingle for an unshared one) bounds the similarity of any pair from above. Most members of a large
    group of loosely similar texts are settled by this bound alone.
 5. The other candidates are confirmed on their full sets. In each bucket the members are first compared with one
-   pivot, then with several; only members that are still in different groups are compared pair by pair.
+   pivot; only members that are then still in different groups are compared pair by pair.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from casework.llm.sketch import maybe_repeated, repeated_bits
 from casework.llm.words import GRAM_BASE, Words, mix, slices, spans_hash
 
 COORDINATES, BAND = 120, 5
-CELLS = 1 << 27
+CELLS = 1 << 25
 _ROW_BITS = 12
 
 
@@ -69,7 +69,7 @@ def near_duplicate_groups(
         .mapInArrow(lambda batches: _sets(batches, shingle), set_schema)
     )
     members = _reachable(members, sets, percent)
-    groups = _grouped(members, sets, percent)
+    groups = _grouped(members, sets, standing.select(F.col("id").alias("rep"), "bands"), percent)
 
     same_set = sketched.join(classes, ["k1", "k2"], "left").select("id", "n", F.coalesce("rep", "id").alias("rep"))
     return (
@@ -94,15 +94,17 @@ def _reachable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     shared = sets.sparkSession.sparkContext.broadcast(bits)
     schema = StructType([sets.schema["rep"], StructField("common", IntegerType())])
     common = sets.mapInArrow(lambda batches: _common(batches, shared.value), schema)
-    return checkpointed(members.join(common, "rep").where(F.col("common") * 100 >= F.col("n") * percent))
+    reachable = checkpointed(members.join(common, "rep").where(F.col("common") * 100 >= F.col("n") * percent))
+    shared.destroy()
+    return reachable
 
 
-def _grouped(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _grouped(members: DataFrame, sets: DataFrame, bands: DataFrame, percent: int) -> DataFrame:
     """Components (node, component) of the links among members of the same bucket."""
     spark = members.sparkSession
     links = spark.createDataFrame([], StructType([StructField(c, members.schema["rep"].dataType) for c in "ab"]))
     tested, groups = links, links.toDF("node", "component")
-    for pivots in (1, 8, None):
+    for with_pivot in (True, False):
         grouped = members.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
             "bucket", "rep", "n", "common", F.coalesce("component", "rep").alias("component")
         )
@@ -113,13 +115,17 @@ def _grouped(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("bucket")
         )
         open_members = grouped.join(mixed, "bucket")
+        if not with_pivot:
+            open_members = open_members.join(bands.dropDuplicates(["rep"]), "rep")
         other = open_members
-        if pivots:
-            chosen = other.groupBy("bucket", F.pmod(F.xxhash64("rep"), F.lit(pivots))).agg(
-                F.min(F.struct("rep", "n", "common", "component")).alias("pivot")
-            )
-            other = chosen.select("bucket", "pivot.*")
+        if with_pivot:
+            first = F.min(F.struct("rep", "n", "common", "component"))
+            other = other.groupBy("bucket").agg(first.alias("pivot")).select("bucket", "pivot.*")
+        # Members that share several bands meet in the first of them only.
+        earlier = F.array_position("bands", F.col("bucket")).cast("int") - 1
+        met = F.lit(False) if with_pivot else F.arrays_overlap(F.slice("bands", 1, earlier), F.slice("bands_b", 1, earlier))
         other = other.select(
+            *([] if with_pivot else [F.col("bands").alias("bands_b")]),
             "bucket",
             F.col("rep").alias("b"),
             F.col("n").alias("n_b"),
@@ -129,7 +135,8 @@ def _grouped(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         most = F.least("common", "common_b")
         pairs = (
             open_members.join(other, "bucket")
-            .where("rep <> b and component <> component_b")
+            .where("component <> component_b" if with_pivot else "rep > b and component <> component_b")
+            .where(~met)
             .where(most * 100 >= (F.col("n") + F.col("n_b") - most) * percent)
             .select(F.greatest("rep", "b").alias("a"), F.least("rep", "b").alias("b"))
             .distinct()

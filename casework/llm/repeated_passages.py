@@ -66,7 +66,9 @@ def strip_repeated_passages(
         "anchor long, stretch long, times int, windows array<long>",
     )
     compact = contents.groupBy("anchor", "stretch").agg(F.sum("times").alias("times"), F.first("windows").alias("windows"))
-    single = checkpointed(compact).select("anchor", "stretch", "times", F.posexplode("windows").alias("at", "window"))
+    compact = checkpointed(compact)
+    compared.destroy()
+    single = compact.select("anchor", "stretch", "times", F.posexplode("windows").alias("at", "window"))
     in_several = single.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window")
     partly = (
         single.where("times = 1").join(in_several, ["anchor", "window"]).groupBy("anchor", "stretch")
