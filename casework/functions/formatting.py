@@ -15,9 +15,17 @@ def thousands(c: Column) -> Column:
     return F.format_number(c.cast("double"), 0)
 
 
+def percentage(rate: Column, decimals: int) -> Column:
+    """100 x rate, rounded half away from zero on the decimal value of the rate.
+
+    The product of a floating-point rate can fall just below a tie; its shortest decimal text is the tie itself.
+    """
+    return F.round(rate.cast("decimal(24,14)") * 100, decimals)
+
+
 def percent(rate: Column, decimals: int) -> Column:
     """Rate as a percentage: 0.12345 with 2 decimals -> '12.35%'; NULL stays NULL."""
-    return F.concat(F.format_number(F.round(rate * 100.0, decimals), decimals), F.lit("%"))
+    return F.concat(F.format_number(percentage(rate, decimals), decimals), F.lit("%"))
 
 
 OUTCOME_LABELS = {

@@ -1,41 +1,22 @@
-"""Size-checked broadcast of dimension tables.
-
-A lookup is broadcast only after its row count was measured against a bound; above the bound the plan
-falls back to a shuffled join that Spark (with adaptive execution) plans itself. The count runs on the
-small dimension input only, never on case-level data, and its outcome is remembered for the session by
-the plan's semantic hash, so a lookup used by many jobs is measured once.
-"""
+"""Size-checked broadcast of dimension tables, and value sets that the domain keeps small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (code lists, offices, statutes) hold hundreds of rows; a million rows of a few
-# short columns stays far below executor memory.
-BROADCAST_MAX_ROWS = 1_000_000
-
-_FITS: dict[tuple, bool] = {}
-
+BROADCAST_MAX_BYTES = 64 << 20
 
-def _plan_key(df: DataFrame, *extra) -> tuple:
-    ctx = df.sparkSession.sparkContext
-    return (ctx.applicationId, df.semanticHash(), *extra)
 
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """`broadcast(df)` when the text of its rows takes at most `max_bytes`, else df unchanged (shuffled join).
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`broadcast(df)` when df has at most `max_rows` rows, else df unchanged (shuffled join)."""
-    key = _plan_key(df, max_rows)
-    fits = _FITS.get(key)
-    if fits is None:
-        fits = df.limit(max_rows + 1).count() <= max_rows
-        _FITS[key] = fits
-    return F.broadcast(df) if fits else df
+    The size is measured at every use, so a lookup that grows past the bound is no longer broadcast.
+    """
+    size = df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
-def bounded_values(df: DataFrame, column: str, max_values: int = 10_000) -> list:
-    """Distinct values of a low-cardinality column, collected with a checked bound (metadata only)."""
-    rows = df.select(column).distinct().limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(f"column {column!r} has more than {max_values} distinct values")
-    return sorted((r[0] for r in rows), key=lambda v: (v is None, v))
+def bounded_values(df: DataFrame, column: str) -> list:
+    """Distinct values of a column with few values by its nature, such as years or key lengths."""
+    return sorted((r[0] for r in df.select(column).distinct().collect()), key=lambda v: (v is None, v))

@@ -57,16 +57,14 @@ SELECT offense_category, fiscal_year, CAST(count(*) AS BIGINT) AS n_cases, avg(m
 FROM m WHERE months IS NOT NULL GROUP BY 1, 2"""
 
 
-def approx_distinct_persons(spark: SparkSession, base_dir: str, lg_config_k: int = 12) -> DataFrame:
-    """Estimated distinct persons per state and year from HyperLogLog sketches.
+def approx_distinct_persons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct persons per state and year.
 
-    The sketches (a few kilobytes each, mergeable) are built with partial aggregation, so the shuffle
-    carries one sketch per group per map task. With lgConfigK=12 the relative standard error is about
-    1.6 %; small groups are held in the sketch's exact list mode.
+    Case rows are unique per person and year, so counting the rows with an identifier is exact and needs no sketch.
     """
     rows = D.decode_office(base.case_rows(spark, base_dir), base.offices(spark, base_dir))
-    sketches = rows.groupBy("state_name", "fiscal_year").agg(F.hll_sketch_agg("usscidn", lg_config_k).alias("_sk"))
-    return sketches.select("state_name", "fiscal_year", F.hll_sketch_estimate("_sk").cast("double").alias("n_persons_est"))
+    persons = F.count("usscidn").cast("double").alias("n_persons_est")
+    return rows.groupBy("state_name", "fiscal_year").agg(persons)
 
 
 def approx_age_quartiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -132,17 +130,13 @@ def decode_and_match_cases(spark: SparkSession, base_dir: str, store_dir: str |
     """Merged cases (supplement, events) decoded through all code lists and the office table, labelled,
     flagged and matched to the statute dictionary; written as the decoded case table.
 
-    The statute match is made once per (usscidn, fiscal_year) over the statutes of its case rows (before
-    the fan-out) and joined back, so the fan-out over events does not multiply the matching work.
+    Each row is matched on its own statutes, inside the row: rows without an identifier take part, and no join or
+    second read of the cases is needed.
     """
     merged = fanned_out(spark, base_dir, merged_sources(spark, base_dir))
     decoded = base.decode_all(spark, base_dir, merged)
     decoded = D.origin_labels(D.sentence_labels(decoded)).withColumn("age", code("age"))
-    per_case = case_store(spark, base_dir).select(*KEYS, *S.STATUTE_COLUMNS).filter(F.col("usscidn").isNotNull())
-    matched = S.match_statutes(per_case, dictionary(spark, base_dir), KEYS)
-    out = decoded.join(matched, KEYS, "left").withColumn(
-        "fsa_qualifying_offense", F.coalesce(F.col("fsa_qualifying_offense"), F.lit(0))
-    )
+    out = S.match_in_row(decoded, dictionary(spark, base_dir))
     path = store.publish(out, store.store_root(spark, store_dir), "decoded_case_table", partition_by=["fiscal_year"])
     return spark.read.parquet(path)
 
@@ -150,8 +144,9 @@ def decode_and_match_cases(spark: SparkSession, base_dir: str, store_dir: str |
 # ---------------------------------------------------------------- office-rate shrinkage
 
 def office_counts(decoded: DataFrame) -> DataFrame:
-    """Per (state, office): cases with a known flag and supervised-release cases."""
-    return decoded.filter(F.col("supervised_release_flag").isNotNull()).groupBy("state_name", "po_office").agg(
+    """Per known (state, office): cases with a known flag and supervised-release cases."""
+    known = decoded.filter("supervised_release_flag is not null and state_name is not null and po_office is not null")
+    return known.groupBy("state_name", "po_office").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_cases"),
         F.sum("supervised_release_flag").cast("bigint").alias("n_supervised"),
     )
@@ -256,7 +251,8 @@ def supervised_release_model(
     model = _pipeline("label", cats, nums).fit(train)
     root = store.run_dir(spark, store_dir, "supervised_release_model")
     model.save(f"{root}/model")
-    meta = json.dumps({"train_years_to": train_to, "score_year": score_year, "label": LABEL})
+    years = bounded_values(train, "fiscal_year")
+    meta = json.dumps({"train_years": years, "score_year": score_year, "label": LABEL})
     spark.createDataFrame([(meta,)], "meta STRING").coalesce(1).write.text(f"{root}/training")
     scored = model.transform(rows.filter(F.col("fiscal_year") == score_year)).select(
         "usscidn", "fiscal_year", vector_to_array("probability")[1].alias("probability")

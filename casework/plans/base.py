@@ -16,17 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from casework.operators import cube as C
 from casework.operators import decode as D
 from casework.operators.dedupe import one_row_per_case
-from casework.sources.tables import read_table
+from casework.sources.store import input_files
+from casework.sources.tables import read_table, table_path
 
-_MEMO: dict[tuple, DataFrame] = {}
+CUBE_INPUTS = ("case_records", "codebook_entries", "district_states", "office_codes")
+#: Frames kept in the session, each with the input files (path, size, time) that it was built from.
+_MEMO: dict[tuple, tuple[list, DataFrame]] = {}
 
 
 def _memo(spark: SparkSession, base_dir: str, name: str, build) -> DataFrame:
     key = (id(spark), spark.sparkContext.applicationId, base_dir.rstrip("/"), name)
-    df = _MEMO.get(key)
-    if df is None:
+    files = [f for table in CUBE_INPUTS for f in input_files(spark, table_path(base_dir, table))]
+    known, df = _MEMO.get(key, (None, None))
+    if known != files:
+        if df is not None:
+            df.unpersist()
         df = build().persist(StorageLevel.MEMORY_AND_DISK)
-        _MEMO[key] = df
+        _MEMO[key] = (files, df)
     return df
 
 
@@ -34,7 +40,7 @@ def forget(spark: SparkSession | None = None) -> None:
     """Drop the memoised frames (unpersisting them)."""
     for key in list(_MEMO):
         if spark is None or key[0] == id(spark):
-            _MEMO.pop(key).unpersist()
+            _MEMO.pop(key)[1].unpersist()
 
 
 def case_records(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casework.functions.formatting import outcome_label, thousands
+from casework.functions.formatting import outcome_label, percentage, thousands
 from casework.operators import metrics as M
 from casework.plans import base
 from casework.plans.dashboard import CUSTOM_AGGREGATE_SQL, DISPLAY_TABLE_SQL, custom_aggregate, display_table
@@ -29,7 +29,7 @@ EXPORT_HEADERS = [
 
 def percent_one_decimal(rate: Column) -> Column:
     """100 x rate rounded half away from zero to one decimal, then '%'; NULL rate gives ''."""
-    return F.coalesce(F.concat(F.format_number(F.round(rate * 100.0, 1), 1), F.lit("%")), F.lit(""))
+    return F.coalesce(F.concat(F.format_number(percentage(rate, 1), 1), F.lit("%")), F.lit(""))
 
 
 def formatted_table(table: DataFrame) -> DataFrame:
@@ -135,8 +135,8 @@ SELECT geo_value AS geography,
        format('{{:,}}', probation_sentence_flag) AS probation_sentence_count,
        format('{{:,}}', supervised_release_flag) AS supervised_release_count,
        format('{{:,}}', total_sentenced) AS total_sentenced,
-       coalesce(printf('%.1f', round(supervised_release_rate * 100, 1)) || '%', '') AS supervised_release_rate,
-       coalesce(printf('%.1f', round(probation_rate * 100, 1)) || '%', '') AS probation_sentence_rate
+       coalesce(printf('%.1f', round(CAST(supervised_release_rate AS DECIMAL(24,14)) * 100, 1)) || '%', '') AS supervised_release_rate,
+       coalesce(printf('%.1f', round(CAST(probation_rate AS DECIMAL(24,14)) * 100, 1)) || '%', '') AS probation_sentence_rate
 FROM t"""
 
 

@@ -20,7 +20,7 @@ from casework.operators.small import bounded_values
 from casework.plans.history import EVENT_COLUMNS, EVENT_HISTORY_SQL, history_events
 from casework.plans.sqltext import code_sql, dmy_sql
 from casework.sources import store
-from casework.sources.tables import CASE_CODE_COLUMNS, CASE_CONTENT_COLUMNS, read_table
+from casework.sources.tables import CASE_CODE_COLUMNS, CASE_CONTENT_COLUMNS, read_table, table_path
 
 DEFAULT_CUTOFF = "2020-01-01 00:00:00"
 CONTENT = ", ".join(CASE_CONTENT_COLUMNS)
@@ -211,7 +211,7 @@ def yearly_load_with_restart(
     years (returns None); a new run goes to a fresh folder under the store root.
     """
     records = read_table(spark, base_dir, "case_records")
-    root = load_root or store.run_dir(spark, store_dir, "yearly_load")
+    root = load_root or store.job_dir(spark, store_dir, "yearly_load", table_path(base_dir, "case_records"))
     if not load_years(spark, records, root, stop_after=stop_after):
         return None
     return read_yearly_store(spark, root)

@@ -123,7 +123,7 @@ m AS (SELECT geo_value AS mg, CASE WHEN t = 0 THEN NULL ELSE s / t END AS value
             WHERE age IS NOT NULL AND fiscal_year IS NOT NULL GROUP BY 1)),
 a AS (SELECT DISTINCT state AS geo_value FROM office_codes),
 v AS (SELECT a.geo_value, coalesce(m.value, 0.0) AS value FROM a LEFT JOIN m ON a.geo_value = m.mg)
-SELECT geo_value, value, geo_value || ': ' || printf('%.2f', round(value * 100, 2)) || '%' AS label FROM v"""
+SELECT geo_value, value, geo_value || ': ' || printf('%.2f', round(CAST(value AS DECIMAL(24,14)) * 100, 2)) || '%' AS label FROM v"""
 
 
 def _min_max(df: DataFrame, column: str) -> tuple[float | None, float | None]:

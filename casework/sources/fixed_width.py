@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from casework.functions.codes import code, dmy_date
 
 FY_IN_NAME = r"fy([0-9]{2})"
-BOUND_LAYOUT_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -44,9 +43,7 @@ def collect_layouts(positions: DataFrame) -> tuple[dict[int, YearLayout], dict[s
     A column is a date when a layout marks it (DATE) or its name ends in 'dt'; text when any layout marks
     it text; an integer otherwise.
     """
-    rows = positions.limit(BOUND_LAYOUT_ROWS + 1).collect()
-    if len(rows) > BOUND_LAYOUT_ROWS:
-        raise ValueError("layout statements are unexpectedly large")
+    rows = positions.collect()
     layouts: dict[int, YearLayout] = {}
     kinds: dict[str, str] = {}
     for r in sorted(rows, key=lambda r: (r["file_name"], r["start_pos"])):

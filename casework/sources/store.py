@@ -13,6 +13,7 @@ table warehouse folder. Nothing is ever written to a machine-local temporary fol
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -33,7 +34,8 @@ def store_root(spark: SparkSession, root: str | None = None) -> str:
     if cp:
         return cp.rstrip("/") + "/casework"
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse:
+    local_path = not warehouse or warehouse.startswith(("/", "file:"))
+    if warehouse and (spark.sparkContext.master.startswith("local") or not local_path):
         return warehouse.rstrip("/") + "/casework"
     raise RuntimeError(
         "No shared folder for written tables: set spark.checkpoint.dir (or spark.casework.store.dir) "
@@ -108,6 +110,33 @@ def write_single_csv(df: DataFrame, root: str, name: str, header: bool = True) -
     return path
 
 
+def job_dir(spark: SparkSession, root: str | None, job: str, input_path: str) -> str:
+    """The folder of a job over one input: the same at every call, so that a stopped job resumes.
+
+    An input that was replaced as a whole (its oldest file is another one) gets a new folder.
+    """
+    oldest = min(input_files(spark, input_path), key=lambda f: (f[2], f[0]), default=(input_path, 0, 0))
+    name = hashlib.sha256(repr((input_path.rstrip("/"), oldest)).encode()).hexdigest()[:16]
+    return f"{store_root(spark, root)}/jobs/{job}/{name}"
+
+
+def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of every file of a table that is one file or a folder of files."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def run_dir(spark: SparkSession, root: str | None, job: str) -> str:
     """A fresh folder for one run of a job under the store root."""
     return f"{store_root(spark, root)}/runs/{job}/{new_version()}"

@@ -8,10 +8,13 @@ Catalyst; filters on `fiscal_year` reach the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from casework.functions.formatting import clean_names
+from casework.sources.store import input_files
 
 # Delivered coded columns of a case extract, in delivery order (after the identifier).
 CASE_CODE_COLUMNS = [
@@ -91,16 +94,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_case_extract_csv(spark: SparkSession, paths: str | list[str], encoding: str = "UTF-8") -> DataFrame:
     """Read delimited yearly case extracts with a header, every column as text (no inference).
 
-    The header is read by Spark (`header=True`) and its names are normalised to snake_case
-    (`StateDistrictNumber` -> `state_district_number`); values keep their blanks and leading zeros. Use
-    `encoding="ISO-8859-1"` for latin-1 deliveries (bytes are decoded, never dropped).
+    Each file is read by its own header, whose names are normalised to snake_case (`StateDistrictNumber` ->
+    `state_district_number`), and the files are stacked by column name: order and number of columns may differ, and
+    a column that a file lacks is NULL for it. Values keep their blanks and leading zeros. Use
+    `encoding="ISO-8859-1"` for latin-1 deliveries (bytes are decoded, never dropped). A folder stands for its files.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("encoding", encoding)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(paths)
-    )
-    return raw.toDF(*clean_names(raw.columns))
+    given = [paths] if isinstance(paths, str) else paths
+    files = [f for path in given for f, _, _ in input_files(spark, path) if not f.rsplit("/", 1)[-1].startswith(("_", "."))]
+    reader = spark.read.options(header=True, inferSchema=False, encoding=encoding)
+    reader = reader.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    frames = [reader.csv(file) for file in files]
+    named = [frame.toDF(*clean_names(frame.columns)) for frame in frames]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from casework.functions.codes import code
 from casework.sources import store
-from casework.sources.tables import CASE_CONTENT_COLUMNS, CASE_RECORDS_SCHEMA
+from casework.sources.tables import CASE_CONTENT_COLUMNS, CASE_RECORDS_SCHEMA, table_path
 
 CASE_FILE_GLOB = "case_records.parquet"
 
@@ -34,6 +34,12 @@ def delivered_rows(spark: SparkSession, folder: str, glob: str = CASE_FILE_GLOB,
     return reader.parquet(folder)
 
 
+def delivered_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming source of the case table of a data folder, whether it is one file or a folder of part files."""
+    path = table_path(base_dir, "case_records")
+    return delivered_rows(spark, path, "*.parquet") if store.is_folder(spark, path) else delivered_rows(spark, base_dir)
+
+
 def content_digest() -> F.Column:
     """SHA-256 of the row content (delivery columns excluded); NULL and empty text stay distinct."""
     return F.sha2(F.to_json(F.struct(*CASE_CONTENT_COLUMNS)), 256)
@@ -55,8 +61,8 @@ def ingest_stream(rows: DataFrame, sink: str, checkpoint: str, processing_time:
 
 def stream_case_ingest(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Ingest the delivered rows as a stream into the case store; returns the store after all arrived."""
-    root = store.run_dir(spark, store_dir, "stream_case_ingest")
-    query = ingest_stream(delivered_rows(spark, base_dir), f"{root}/case_store", f"{root}/checkpoint")
+    root = store.job_dir(spark, store_dir, "stream_case_ingest", table_path(base_dir, "case_records"))
+    query = ingest_stream(delivered_table(spark, base_dir), f"{root}/case_store", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/case_store").select(*CASE_CONTENT_COLUMNS)
 
@@ -99,8 +105,8 @@ def current_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def stream_year_district_counts(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Distinct cases per (fiscal year, district), the latest delivery of a case deciding its district."""
-    root = store.run_dir(spark, store_dir, "stream_year_district_counts")
-    year_district_stream(delivered_rows(spark, base_dir), f"{root}/checkpoint").awaitTermination()
+    root = store.job_dir(spark, store_dir, "stream_year_district_counts", table_path(base_dir, "case_records"))
+    year_district_stream(delivered_table(spark, base_dir), f"{root}/checkpoint").awaitTermination()
     return current_counts(spark, f"{root}/checkpoint")
 
 
@@ -141,8 +147,8 @@ def daily_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def stream_daily_deliveries(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rows, files and fiscal years received per calendar day of delivery, kept over the stream."""
-    root = store.run_dir(spark, store_dir, "stream_daily_deliveries")
-    daily_stream(delivered_rows(spark, base_dir), f"{root}/checkpoint").awaitTermination()
+    root = store.job_dir(spark, store_dir, "stream_daily_deliveries", table_path(base_dir, "case_records"))
+    daily_stream(delivered_table(spark, base_dir), f"{root}/checkpoint").awaitTermination()
     return daily_counts(spark, f"{root}/checkpoint")
 
 

@@ -8,13 +8,18 @@ import glob
 import math
 import os
 import re
+import shutil
+from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from casework.functions.formatting import percentage
+from casework.operators.statutes import match_in_row
 from casework.plans import analysis, base, dashboard, ingest, loads, maps
 from casework.sources import store
+from casework.sources.tables import read_case_extract_csv
 from casework.streaming import deliveries
 from support import data_dir
 
@@ -201,7 +206,9 @@ def test_office_rate_shrinkage_moves_toward_prior(spark):
     out = analysis.office_rate_shrinkage(spark, data_dir(SF)).toPandas()
     mu = out["prior_mean"].iloc[0]
     assert ((out["shrunk_rate"] - mu).abs() <= (out["raw_rate"] - mu).abs() + 1e-12).all()
-    assert out["n_cases"].sum() == base.decoded_cases(spark, data_dir(SF)).filter("supervised_release_flag IS NOT NULL").count()
+    assert out["n_cases"].sum() == base.decoded_cases(spark, data_dir(SF)).filter(
+        "supervised_release_flag IS NOT NULL AND state_name IS NOT NULL AND po_office IS NOT NULL"
+    ).count()
 
 
 def test_cube_total_equals_case_rows(spark):
@@ -440,3 +447,45 @@ def test_filter_summary_describes_a_spec(spark):
         "Education": "All", "Sex": "None", "Offense Category": "All", "Sentence Type": "All",
         "Geography": "po_office", "Outcome": "total_sentenced",
     }
+
+
+def test_decoded_cases_match_their_own_statutes(spark):
+    cases = spark.createDataFrame(
+        [("1", "18922G", None), (None, " 21841a1 ", "x"), ("1", None, None), ("2", "99999", "2184")],
+        "usscidn string, nwstat1 string, nwstat2 string",
+    )
+    keys = [(1, "21841A", "21", "Drugs", "c", "841(a)", "v"), (2, "21841", "21", "Drugs", "c", "841", "w")]
+    dictionary = spark.createDataFrame(
+        keys, "seq int, key string, title string, title_name string, chapter string, section string, violation_summary string"
+    )
+    rows = match_in_row(cases, dictionary).collect()
+    assert [(r.fsa_qualifying_offense, r.fsa_matching_title) for r in rows] == [(0, None), (1, "21841A"), (0, None), (0, None)]
+
+
+def test_yearly_csv_files_are_stacked_by_column_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Usscidn,Age,District\n1,41,05\n")
+    (tmp_path / "b.csv").write_text("District,Usscidn\n07,2\n")
+    rows = read_case_extract_csv(spark, str(tmp_path)).orderBy("usscidn").collect()
+    assert [(r.usscidn, r.age, r.district) for r in rows] == [("1", "41", "05"), ("2", None, "07")]
+
+
+def test_percentages_round_exact_ties_away_from_zero(spark):
+    ties = spark.range(1, 400).selectExpr("id", "2000 AS total", "id / 2000 AS rate")
+    got = ties.select("id", percentage(F.col("rate"), 1).cast("string").alias("text")).collect()
+    assert all(r.text == f"{(r.id + 1) // 2 / 10:.1f}" for r in got)
+
+
+def test_cube_follows_files_and_streams_read_folders(spark, tmp_path):
+    for path in Path(data_dir("sf0.001")).glob("*.parquet"):
+        if path.name != "case_records.parquet":
+            shutil.copyfile(path, tmp_path / path.name)
+    records = spark.read.parquet(f"{data_dir('sf0.001')}/case_records.parquet")
+    table = tmp_path / "case_records.parquet"
+    records.where("line_no % 2 = 0").repartition(2).write.parquet(str(table))
+    before = base.dashboard_rows(spark, str(tmp_path)).selectExpr("sum(total_sentenced)").first()[0]
+    records.where("line_no % 2 = 1").write.mode("append").parquet(str(table))
+    after = base.dashboard_rows(spark, str(tmp_path)).selectExpr("sum(total_sentenced)").first()[0]
+    assert after > before
+    for _ in range(2):
+        counts = deliveries.stream_daily_deliveries(spark, str(tmp_path), store_dir=str(tmp_path / "store"))
+        assert counts.selectExpr("sum(n_rows)").first()[0] == records.count()
