@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_BYTES = 64 << 20
@@ -20,3 +20,9 @@ def small_side(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame
 def bounded_values(df: DataFrame, column: str) -> list:
     """Distinct values of a column with few values by its nature, such as years or key lengths."""
     return sorted((r[0] for r in df.select(column).distinct().collect()), key=lambda v: (v is None, v))
+
+
+def among(column: str, values: list) -> Column:
+    """Whether the column has one of the values; NULL counts as a value."""
+    known = F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(False))
+    return known | F.col(column).isNull() if None in values else known

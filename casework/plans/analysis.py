@@ -19,7 +19,7 @@ from casework.operators import cube as C
 from casework.operators import decode as D
 from casework.operators import statutes as S
 from casework.operators.dedupe import one_row_per_case
-from casework.operators.small import bounded_values
+from casework.operators.small import among, bounded_values
 from casework.plans import base
 from casework.plans.dashboard import CASE_CUBE_SQL
 from casework.plans.loads import DEFAULT_CUTOFF, case_store, fanned_out, merged_sources
@@ -85,27 +85,16 @@ def cube_for_years(spark: SparkSession, base_dir: str, records: DataFrame) -> Da
     return C.build_cube(base.decode_all(spark, base_dir, one_row_per_case(records)))
 
 
-def write_cube(spark: SparkSession, base_dir: str, records: DataFrame, path: str) -> None:
-    """Build the cube from delivered rows and write it partitioned by fiscal year."""
-    cube_for_years(spark, base_dir, records).write.mode("errorifexists").partitionBy("fiscal_year").parquet(path)
-
-
-def refresh_cube_years(spark: SparkSession, base_dir: str, records: DataFrame, batch: DataFrame, path: str) -> list:
-    """Rebuild the cube partitions of the fiscal years present in `batch` from all `records` of those years.
+def refresh_cube_years(spark: SparkSession, base_dir: str, records: DataFrame, batch: DataFrame, root: str) -> list:
+    """Rebuild the cube below `root` for the fiscal years present in `batch`, from all `records` of those years.
 
     A case row is chosen within its (usscidn, fiscal_year), so a year's cube depends only on that year's
-    rows; the rebuilt years replace their partitions through dynamic partition overwrite and the other
-    years' files are left as they are. Returns the refreshed years.
+    rows. The rebuilt years switch at once; the other years' files are left as they are. Returns the refreshed years.
     """
     touched = bounded_values(batch, "fiscal_year")
     if touched:
-        rebuilt = cube_for_years(spark, base_dir, records.filter(F.col("fiscal_year").isin(touched)))
-        (
-            rebuilt.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("fiscal_year")
-            .parquet(path)
-        )
+        rebuilt = cube_for_years(spark, base_dir, records.filter(among("fiscal_year", touched)))
+        store.replace_parts(rebuilt, root, "case_cube", "fiscal_year")
     return touched
 
 
@@ -115,10 +104,12 @@ def cube_year_refresh(
     """Cube of the rows delivered before `cutoff`, refreshed with the later delivery (touched years only)."""
     records = read_table(spark, base_dir, "case_records")
     t = F.to_timestamp_ntz(F.lit(cutoff))
-    path = f"{store.run_dir(spark, store_dir, 'cube_refresh')}/case_cube"
-    write_cube(spark, base_dir, records.filter(F.col("delivered_at") < t), path)
-    refresh_cube_years(spark, base_dir, records, records.filter(F.col("delivered_at") >= t), path)
-    return spark.read.parquet(path).select(*C.CUBE_DIMENSIONS, *C.FLAGS, "total_count")
+    root = store.run_dir(spark, store_dir, "cube_refresh")
+    before = records.filter(F.col("delivered_at") < t)
+    refresh_cube_years(spark, base_dir, before, before, root)
+    refresh_cube_years(spark, base_dir, records, records.filter(F.col("delivered_at") >= t), root)
+    cube = store.read_parts(spark, root, "case_cube")
+    return (cube_for_years(spark, base_dir, records) if cube is None else cube).select(*C.CUBE_DIMENSIONS, *C.FLAGS, "total_count")
 
 
 CUBE_YEAR_REFRESH_SQL = CASE_CUBE_SQL

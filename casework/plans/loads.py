@@ -2,8 +2,8 @@
 commits with restart, rule-based selection and casting, column pruning and the source merge.
 
 Stores are written under the shared store root (see `casework.sources.store`). Whole-store rebuilds are
-new committed versions (atomic replace); incremental appends rewrite only the fiscal-year partitions a
-batch touches, through Spark's dynamic partition overwrite.
+new committed versions (atomic replace); incremental appends rewrite only the fiscal years a batch touches
+and switch them at once.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from casework.operators import dedupe as U
 from casework.operators import merge as G
 from casework.operators import schema as R
-from casework.operators.small import bounded_values
+from casework.operators.small import among, bounded_values
 from casework.plans.history import EVENT_COLUMNS, EVENT_HISTORY_SQL, history_events
 from casework.plans.sqltext import code_sql, dmy_sql
 from casework.sources import store
@@ -66,30 +66,17 @@ LOAD_CASE_SUPPLEMENT_SQL = (
 )
 
 
-def append_batch(spark: SparkSession, store_path: str, batch: DataFrame) -> None:
-    """Append a batch to a partitioned case store, rewriting only the fiscal years the batch touches.
+def append_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
+    """Append a batch to the case store below `root`, rewriting only the fiscal years the batch touches.
 
-    The touched years (a handful of values) are read from the batch; their stored rows are united with
-    the batch and made distinct, staged as a committed directory, then swapped in with a dynamic
-    partition overwrite. Untouched years are not rewritten.
+    The stored rows of those years are united with the batch and made distinct. All touched years switch at once,
+    so readers and a stopped run see the store before the batch or after it.
     """
     new = U.distinct_content(batch)
-    years = bounded_values(new, "fiscal_year")
-    if not years:
-        return
-    stored = None
-    if store.path_exists(spark, store_path):
-        stored = spark.read.parquet(store_path).filter(F.col("fiscal_year").isin(years))
-    merged = U.append_distinct(stored, new)
-    staging = f"{store_path}_staging/{store.new_version()}"
-    merged.write.mode("errorifexists").partitionBy("fiscal_year").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("fiscal_year")
-        .parquet(store_path)
-    )
+    stored = store.read_parts(spark, root, "case_store")
+    if stored is not None:
+        stored = stored.where(among("fiscal_year", bounded_values(new, "fiscal_year")))
+    store.replace_parts(U.append_distinct(stored, new), root, "case_store", "fiscal_year")
 
 
 def append_distinct(
@@ -97,12 +84,13 @@ def append_distinct(
 ) -> DataFrame:
     """Store of the rows delivered before `cutoff`, then the batch delivered at or after it appended."""
     records = read_table(spark, base_dir, "case_records")
-    store_path = f"{store.run_dir(spark, store_dir, 'append_distinct')}/case_store"
+    root = store.run_dir(spark, store_dir, "append_distinct")
     before = records.filter(F.col("delivered_at") < F.to_timestamp_ntz(F.lit(cutoff)))
     after = records.filter(F.col("delivered_at") >= F.to_timestamp_ntz(F.lit(cutoff)))
-    append_batch(spark, store_path, before)
-    append_batch(spark, store_path, after)
-    return spark.read.parquet(store_path).select(*CASE_CONTENT_COLUMNS)
+    append_batch(spark, root, before)
+    append_batch(spark, root, after)
+    stored = store.read_parts(spark, root, "case_store")
+    return (records.limit(0) if stored is None else stored).select(*CASE_CONTENT_COLUMNS)
 
 
 APPEND_DISTINCT_SQL = LOAD_CASE_EXTRACTS_SQL

@@ -6,6 +6,10 @@ at that moment and readers always take the newest committed version. A stopped o
 uncommitted directory that no reader picks up, and a rerun simply writes a new version: replacing a table
 is atomic without deleting anything.
 
+A table that is updated by parts (`replace_parts`) keeps its rows below `data/` and a small manifest that names the
+current folder of each part. The manifest is itself a versioned table: committing it switches all parts of an update
+at once, and parts that the update does not touch are neither read nor written.
+
 The root comes from the caller, else from the session setting `spark.casework.store.dir`, else from
 `spark.checkpoint.dir` (the shared folder the cluster names for lineage cuts), else from the session's
 table warehouse folder. Nothing is ever written to a machine-local temporary folder.
@@ -79,13 +83,17 @@ def publish(
 ) -> str:
     """Write `df` as a new version of table `name` and return the version path."""
     path = f"{root}/{name}/{new_version()}"
-    writer = df.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    _write(df, path, partition_by or [], fmt)
     return path
 
 
+def _write(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
+    """Write df; the rows of a partition meet in files of even size, instead of one small file per task."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by).save(path)
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest committed version of table `name`, or None."""
     base = f"{root}/{name}"
@@ -100,6 +108,36 @@ def read_current(spark: SparkSession, root: str, name: str, fmt: str = "parquet"
     return None if path is None else spark.read.format(fmt).load(path)
 
 
+MANIFEST_SCHEMA = "part STRING, folder STRING"
+
+
+def current_parts(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """The parts of table `name` (such as `fiscal_year=2019`) and the folder below `data/` that holds each."""
+    path = current_version(spark, f"{root}/{name}", "manifest")
+    return {} if path is None else dict(map(tuple, spark.read.schema(MANIFEST_SCHEMA).parquet(path).collect()))
+
+
+def replace_parts(df: DataFrame, root: str, name: str, key: str) -> None:
+    """Replace the parts of table `name` whose `key` values occur in df, all at once; other parts stay as they are.
+
+    `key` has few values, such as years. NULL is a part of its own. One writer at a time.
+    """
+    spark = df.sparkSession
+    folder = f"store_version={new_version()}"
+    parts = current_parts(spark, root, name)
+    _write(df, f"{root}/{name}/data/{folder}", [key])
+    written = [c for c in list_children(spark, f"{root}/{name}/data/{folder}") if c.startswith(f"{key}=")]
+    parts |= {part: f"{folder}/{part}" for part in written}
+    publish(spark.createDataFrame(sorted(parts.items()), MANIFEST_SCHEMA).coalesce(1), f"{root}/{name}", "manifest")
+
+
+def read_parts(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The current rows of a table written by `replace_parts`, or None before its first rows."""
+    data = f"{root}/{name}/data"
+    folders = [f"{data}/{folder}" for folder in current_parts(spark, root, name).values()]
+    return spark.read.option("basePath", data).parquet(*folders).drop("store_version") if folders else None
+
+
 def write_single_csv(df: DataFrame, root: str, name: str, header: bool = True) -> str:
     """Write a small, already ordered result as one delimited file (a new committed version directory).
 

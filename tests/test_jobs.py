@@ -326,20 +326,17 @@ def test_empty_selection_passes_nothing(spark):
 def test_cube_refresh_rewrites_only_touched_years(spark, scratch_dir):
     base_dir = data_dir(SF)
     records = base.case_records(spark, base_dir)
-    path = os.path.join(scratch_dir, "cube_refresh_law")
-    analysis.write_cube(spark, base_dir, records.filter(F.col("fiscal_year") <= 2020), path)
-    before = {p: sorted(os.listdir(os.path.join(path, p))) for p in os.listdir(path) if p.startswith("fiscal_year=")}
+    root = os.path.join(scratch_dir, "cube_refresh_law")
+    early = records.filter(F.col("fiscal_year") <= 2020)
+    analysis.refresh_cube_years(spark, base_dir, early, early, root)
+    before = store.current_parts(spark, root, "case_cube")
     batch = records.filter(F.col("fiscal_year").isin(2019, 2023))
-    touched = analysis.refresh_cube_years(spark, base_dir, records.filter(F.col("fiscal_year") <= 2023), batch, path)
+    touched = analysis.refresh_cube_years(spark, base_dir, records.filter(F.col("fiscal_year") <= 2023), batch, root)
     assert touched == [2019, 2023]
-    after = {p: sorted(os.listdir(os.path.join(path, p))) for p in os.listdir(path) if p.startswith("fiscal_year=")}
-    for p, files in before.items():
-        if p not in ("fiscal_year=2019", "fiscal_year=2023"):
-            assert after[p] == files, p
-    assert after["fiscal_year=2019"] != before["fiscal_year=2019"]
-    assert "fiscal_year=2023" in after
+    after = store.current_parts(spark, root, "case_cube")
+    assert {p for p in after if after[p] != before.get(p)} == {"fiscal_year=2019", "fiscal_year=2023"}
     full = analysis.cube_for_years(spark, base_dir, records.filter(F.col("fiscal_year").isin(2014, 2015, 2016, 2017, 2018, 2019, 2020, 2023)))
-    got = spark.read.parquet(path).select(*full.columns)
+    got = store.read_parts(spark, root, "case_cube").select(*full.columns)
     assert got.count() == full.count() and got.exceptAll(full).count() == 0
 
 
@@ -489,3 +486,37 @@ def test_cube_follows_files_and_streams_read_folders(spark, tmp_path):
     for _ in range(2):
         counts = deliveries.stream_daily_deliveries(spark, str(tmp_path), store_dir=str(tmp_path / "store"))
         assert counts.selectExpr("sum(n_rows)").first()[0] == records.count()
+
+
+def test_stopped_update_leaves_the_old_parts(spark, scratch_dir, monkeypatch):
+    root = os.path.join(scratch_dir, "parts")
+    first = spark.createDataFrame([(1, 2019), (2, 2020), (3, None)], "v INT, year INT")
+    store.replace_parts(first, root, "t", "year")
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the switch")
+
+    update = spark.createDataFrame([(9, 2020), (8, 2021), (7, None)], "v INT, year INT")
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "publish", stop)
+        with pytest.raises(RuntimeError):
+            store.replace_parts(update, root, "t", "year")
+    assert sorted(store.read_parts(spark, root, "t").toPandas()["v"]) == [1, 2, 3]
+    store.replace_parts(update, root, "t", "year")
+    assert sorted(store.read_parts(spark, root, "t").toPandas()["v"]) == [1, 7, 8, 9]
+
+
+def test_append_keeps_stored_rows_without_a_year(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "append_null_year")
+    rows = base.case_records(spark, data_dir(SF)).withColumn("fiscal_year", F.lit(None).cast("int"))
+    first, second = rows.where("line_no % 2 = 0"), rows.where("line_no % 2 = 1")
+    for batch in (first, second, second):
+        loads.append_batch(spark, root, batch)
+    want = rows.where("line_no is not null").select(*loads.CASE_CONTENT_COLUMNS).distinct().count()
+    assert store.read_parts(spark, root, "case_store").count() == want
+
+
+def test_partitioned_writes_make_few_files(spark, scratch_dir):
+    rows = spark.range(8000, numPartitions=8).withColumn("year", (F.col("id") % 5).cast("int"))
+    path = store.publish(rows, os.path.join(scratch_dir, "few_files"), "t", partition_by=["year"])
+    assert len(glob.glob(f"{path}/year=*/*.parquet")) == 5
