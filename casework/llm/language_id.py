@@ -71,7 +71,9 @@ def averaged(embeddings: np.ndarray, grams: np.ndarray, first: np.ndarray) -> np
     out = np.zeros((len(sizes), embeddings.shape[1]))
     some = sizes > 0
     if some.any():
-        out[some] = np.add.reduceat(embeddings[grams], first[:-1][some], axis=0) / sizes[some, None]
+        # one dimension at a time: a long text has millions of subwords
+        for k in range(embeddings.shape[1]):
+            out[some, k] = np.add.reduceat(embeddings[:, k][grams], first[:-1][some]) / sizes[some]
     return out
 
 
@@ -126,23 +128,24 @@ def train_on(docs: DataFrame, per_language: int = 1000) -> LanguageModel:
     """Fit a model on about `per_language` labelled rows of each language (columns doc_id, text, lang).
 
     Of each sampled text it learns one excerpt of up to 1,000 characters and one of 20 to 200 characters, both from
-    a random place. Without any labelled row the model knows no language.
+    a random place. Without any labelled row the model knows no language. Counts come to the driver by language, as
+    the model's weights do, so that the sample is drawn within the scan and no text is shuffled for it.
     """
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) * F.col("rows")
+    sizes = labelled.groupBy("lang").count().collect()
+    if not sizes:
+        return LanguageModel([], np.zeros((BUCKETS, WIDTH)), np.zeros((WIDTH, 0)))
+    rows = F.create_map(*[F.lit(value) for size in sizes for value in (size["lang"], size["count"])])[F.col("lang")]
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) * rows
     place = F.pmod(F.xxhash64("doc_id", F.lit(6)), F.lit(1_000_003)) / 1_000_003
     length = F.lit(20) + F.pmod(F.xxhash64("doc_id", F.lit(8)), F.lit(181))
     cut = lambda size: F.substring("text", (place * F.greatest(F.length("text") - size, F.lit(0))).cast("int") + 1, size)
     sample = (
-        labelled.join(sizes, "lang")
-        .where(chance < per_language * 1_000_000)
+        labelled.where(chance < per_language * 1_000_000)
         .select("doc_id", "lang", cut(F.lit(1000)).alias("long"), cut(length.cast("int")).alias("short"))
         .orderBy("doc_id", "long")
         .collect()
     )
-    if not sample:
-        return LanguageModel([], np.zeros((BUCKETS, WIDTH)), np.zeros((WIDTH, 0)))
     return train([r.long for r in sample] + [r.short for r in sample], [r.lang for r in sample] * 2)
 
 

@@ -36,14 +36,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """The first n powers of an odd base modulo 2**64; kept between calls."""
+    """The first n powers of an odd base modulo 2**64; kept between calls, but for those of very long texts."""
     have = _powers.get(base)
     if have is None or len(have) < n:
         size = max(1 << 16, 1 << (n - 1).bit_length())
         have = np.full(size, base, dtype=np.uint64)
         have[0] = 1
         np.multiply.accumulate(have, out=have)
-        if size <= 8 * SLICE_BYTES:
+        if size <= 1 << 21:
             _powers[base] = have
     return have[:n]
 
