@@ -65,6 +65,11 @@ def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(buckets)[order].astype(np.int64), np.searchsorted(owner[order], np.arange(len(texts) + 1))
 
 
+def _narrow(grams: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Subwords in two bytes each: those of the whole sample are in memory at once."""
+    return grams.astype(np.uint16), first
+
+
 def averaged(embeddings: np.ndarray, grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Mean embedding of each text's subwords; zero without any."""
     sizes = np.diff(first)
@@ -86,8 +91,8 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 4.
     held, used = order[::5], np.setdiff1d(order, order[::5]) if len(order) > 10 else order
     embeddings = np.zeros((BUCKETS, WIDTH))
     model = LanguageModel(languages, embeddings, rng.normal(0, 1, (WIDTH, len(languages))))
-    parts = [subwords(pa.array(texts[k : k + 256], pa.string())) for k in range(0, len(texts), 256)]
-    grams = np.concatenate([part.astype(np.int32) for part, _ in parts])
+    parts = [_narrow(*subwords(pa.array(texts[k : k + 64], pa.string()))) for k in range(0, len(texts), 64)]
+    grams = np.concatenate([part for part, _ in parts])
     first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(heads) for _, heads in parts]))])
     batch = 32
     steps = epochs * -(-len(used) // batch)
