@@ -28,6 +28,16 @@ def percent(rate: Column, decimals: int) -> Column:
     return F.concat(F.format_number(percentage(rate, decimals), decimals), F.lit("%"))
 
 
+def percent_of(part: str, whole: str, decimals: int) -> Column:
+    """Share of two whole-number columns as a percentage: 1 of 8 with 2 decimals -> '12.50%'; NULL of nothing.
+
+    Rounded half away from zero in whole numbers, so that a tie is never missed.
+    """
+    total = F.nullif(F.col(whole), F.lit(0))
+    units = F.call_function("div", F.col(part) * (200 * 10**decimals) + total, total * 2)
+    return F.concat(F.format_number(units.cast("decimal(20,0)") / 10**decimals, decimals), F.lit("%"))
+
+
 OUTCOME_LABELS = {
     "probation_sentence_flag": "Probation Sentence Count",
     "supervised_release_flag": "Supervised Release Count",

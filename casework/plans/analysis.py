@@ -82,7 +82,7 @@ def approx_age_quartiles(spark: SparkSession, base_dir: str, accuracy: int = 10_
 # ---------------------------------------------------------------- incremental cube
 
 def cube_for_years(spark: SparkSession, base_dir: str, records: DataFrame) -> DataFrame:
-    return C.build_cube(base.decode_all(spark, base_dir, one_row_per_case(records)))
+    return C.build_cube(base.decode_for_cube(spark, base_dir, one_row_per_case(records)))
 
 
 def refresh_cube_years(spark: SparkSession, base_dir: str, records: DataFrame, batch: DataFrame, root: str) -> list:

@@ -19,7 +19,7 @@ from casework.operators.dedupe import one_row_per_case
 from casework.sources.store import input_files
 from casework.sources.tables import read_table, table_path
 
-CUBE_INPUTS = ("case_records", "codebook_entries", "district_states", "office_codes")
+CUBE_INPUTS = ("case_records", "codebook_entries", "office_codes")
 #: Frames kept in the session, each with the input files (path, size, time) that it was built from.
 _MEMO: dict[tuple, tuple[list, DataFrame]] = {}
 
@@ -69,13 +69,19 @@ def decode_all(spark: SparkSession, base_dir: str, rows: DataFrame) -> DataFrame
     return D.add_offense_category(out)
 
 
+def decode_for_cube(spark: SparkSession, base_dir: str, rows: DataFrame) -> DataFrame:
+    """The cube's labels, places and flags on case rows: two code lists and the offices are all it looks up."""
+    out = D.decode_codes(rows, codebook(spark, base_dir), columns=["offguide", "neweduc"])
+    return D.add_offense_category(D.decode_flags(D.case_labels(D.decode_office(out, offices(spark, base_dir)))))
+
+
 def decoded_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded case rows (case-sized, so recomputed rather than cached)."""
     return decode_all(spark, base_dir, case_rows(spark, base_dir))
 
 
 def cube(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.build_cube(decoded_cases(spark, base_dir))
+    return C.build_cube(decode_for_cube(spark, base_dir, case_rows(spark, base_dir)))
 
 
 def dashboard_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -156,8 +156,9 @@ def custom_export(spark: SparkSession, base_dir: str, spec: M.FilterSpec | None
     order = [F.col(o).desc_nulls_last() for o in outcomes] + [F.col(c).asc_nulls_last() for c in ("group_value", "facet1_value", "facet2_value")]
     table = table.withColumn("row_order", F.row_number().over(Window.orderBy(*order)).cast("int")).persist()
     keys = ["group_value", "facet1_value", "facet2_value"]
-    headers = [group.replace("_", " ").title(), "Facet 1", "Facet 2"] + [outcome_label(o) for o in outcomes]
-    cells = [F.col(c).cast("string") for c in keys + list(outcomes)]
+    chosen = [group, *facets]
+    headers = [c.replace("_", " ").title() for c in chosen] + [outcome_label(o) for o in outcomes]
+    cells = [F.col(c).cast("string") for c in keys[: len(chosen)] + list(outcomes)]
     width = len(cells)
 
     def line(k: Column, values: list[Column]) -> Column:

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casework.operators import cube as C
+from casework.operators.dedupe import first_per_key
+from casework.plans import base
 from casework.plans.loads import case_store
 from casework.sources import store
 from casework.sources.fixed_width import scan_fixed_width
 from casework.sources.layout import layout_positions as parse_layouts
-from casework.sources.tables import read_table
+from casework.sources.tables import CASE_CONTENT_COLUMNS, read_table
 
 
 def layouts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,3 +76,26 @@ def union_vintages(spark: SparkSession, base_dir: str, store_dir: str | None = N
     root = store.store_root(spark, store_dir)
     path = store.publish(both, root, "case_table_all_vintages", partition_by=["fiscal_year"])
     return spark.read.parquet(path).select(*both.columns)
+
+
+def cases_of_all_years(parsed: DataFrame, case_rows: DataFrame) -> DataFrame:
+    """One row per person and fiscal year from both vintages, as text; a delimited row wins over a fixed-width one."""
+    keys = ["usscidn", "fiscal_year"]
+    older = _as_text(first_per_key(parsed, keys, ["file_name", "line_no"], latest=True)).drop("file_name", "line_no")
+    return case_rows.unionByName(older.join(case_rows.select(keys), keys, "left_anti"), allowMissingColumns=True)
+
+
+def all_years_cube(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The dashboard cube over every delivered year, from fixed-width and delimited files alike.
+
+    The stacked cases are written first and the cube is built from that table; unreadable fixed-width lines are
+    written apart. The new cube replaces the one before as a whole.
+    """
+    parsed, unreadable = fixed_width_rows(spark, base_dir)
+    root = store.store_root(spark, store_dir)
+    store.publish(unreadable, root, "unreadable_lines")
+    cases = cases_of_all_years(parsed, base.case_rows(spark, base_dir).select(*CASE_CONTENT_COLUMNS))
+    stored = store.publish(cases, root, "cases_of_all_years", partition_by=["fiscal_year"])
+    cube = C.build_cube(base.decode_for_cube(spark, base_dir, spark.read.parquet(stored)))
+    path = store.publish(cube, root, "cube_of_all_years", partition_by=["fiscal_year"])
+    return spark.read.parquet(path).select(*C.CUBE_DIMENSIONS, *C.FLAGS, "total_count")

@@ -8,7 +8,7 @@ and switch them at once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from casework.operators.small import among, bounded_values
 from casework.plans.history import EVENT_COLUMNS, EVENT_HISTORY_SQL, history_events
 from casework.plans.sqltext import code_sql, dmy_sql
 from casework.sources import store
-from casework.sources.tables import CASE_CODE_COLUMNS, CASE_CONTENT_COLUMNS, read_table, table_path
+from casework.sources.tables import CASE_CODE_COLUMNS, CASE_CONTENT_COLUMNS, csv_frames, read_table, table_path
 
 DEFAULT_CUTOFF = "2020-01-01 00:00:00"
 CONTENT = ", ".join(CASE_CONTENT_COLUMNS)
@@ -44,6 +44,33 @@ def load_case_extracts(spark: SparkSession, base_dir: str, store_dir: str | None
 LOAD_CASE_EXTRACTS_SQL = f"SELECT DISTINCT {CONTENT} FROM case_records"
 
 
+def read_case_files(spark: SparkSession, files: Mapping[int, str]) -> DataFrame:
+    """Case rows of delimited files, given by fiscal year, as text; a path is a file or a folder of files.
+
+    Columns are matched by the name in each file's own header, whatever its case and their order. A column that a file
+    lacks is NULL, and so is empty text; other columns are left out. Values may hold separators, quotes and line
+    breaks, so a file is read by one task.
+    """
+    names = [c for c in CASE_CONTENT_COLUMNS if c != "fiscal_year"]
+    rows = spark.createDataFrame([], ", ".join(f"{c} {'INT' if c == 'fiscal_year' else 'STRING'}" for c in CASE_CONTENT_COLUMNS))
+    for year, path in sorted(files.items()):
+        for frame in csv_frames(spark, path, multiLine=True, escape='"'):
+            given = {c.strip().lower(): F.nullif(frame[f"`{c}`"], F.lit("")) for c in frame.columns}
+            values = [given.get(c, F.lit(None).cast("string")).alias(c) for c in names]
+            rows = rows.unionByName(frame.select(F.lit(year).cast("int").alias("fiscal_year"), *values))
+    return rows
+
+
+def load_case_files(spark: SparkSession, files: Mapping[int, str], store_dir: str | None = None) -> DataFrame:
+    """Load yearly delimited files into a new version of the case store, each distinct row once.
+
+    Loading the same files again writes an equal version.
+    """
+    root = store.store_root(spark, store_dir)
+    path = store.publish(read_case_files(spark, files).distinct(), root, "case_store_of_files", partition_by=["fiscal_year"])
+    return spark.read.parquet(path).select(*CASE_CONTENT_COLUMNS)
+
+
 SUPPLEMENT_COLUMNS = ["usscidn", "fiscal_year", "senspcap", "senttcap", "supermax", "supermin", "moncirc", "empty_note"]
 
 

@@ -99,10 +99,15 @@ def read_case_extract_csv(spark: SparkSession, paths: str | list[str], encoding:
     a column that a file lacks is NULL for it. Values keep their blanks and leading zeros. Use
     `encoding="ISO-8859-1"` for latin-1 deliveries (bytes are decoded, never dropped). A folder stands for its files.
     """
+    frames = csv_frames(spark, paths, encoding=encoding)
+    named = [frame.toDF(*clean_names(frame.columns)) for frame in frames]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
+def csv_frames(spark: SparkSession, paths: str | list[str], **options) -> list[DataFrame]:
+    """One frame for each delimited file, with the names of its own header and every column as delivered text."""
     given = [paths] if isinstance(paths, str) else paths
     files = [f for path in given for f, _, _ in input_files(spark, path) if not f.rsplit("/", 1)[-1].startswith(("_", "."))]
-    reader = spark.read.options(header=True, inferSchema=False, encoding=encoding)
+    reader = spark.read.options(header=True, inferSchema=False, **options)
     reader = reader.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    frames = [reader.csv(file) for file in files]
-    named = [frame.toDF(*clean_names(frame.columns)) for frame in frames]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+    return [reader.csv(file) for file in files]

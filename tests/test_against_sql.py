@@ -24,6 +24,7 @@ MODULES = [
     "casework.plans.exports",
     "casework.plans.panel",
     "casework.plans.analysis",
+    "casework.plans.comparisons",
     "casework.streaming.deliveries",
 ]
 

@@ -520,3 +520,29 @@ def test_partitioned_writes_make_few_files(spark, scratch_dir):
     rows = spark.range(8000, numPartitions=8).withColumn("year", (F.col("id") % 5).cast("int"))
     path = store.publish(rows, os.path.join(scratch_dir, "few_files"), "t", partition_by=["year"])
     assert len(glob.glob(f"{path}/year=*/*.parquet")) == 5
+
+
+def test_case_files_are_matched_by_column_name(spark, tmp_path):
+    # rows made up for the test
+    (tmp_path / "a.csv").write_text('USSCIDN,Age,district\n"1"," 041","a ""b"",\nc"\n"1"," 041","a ""b"",\nc"\n')
+    (tmp_path / "b.csv").write_text('district,usscidn,unknown\n05,,x\n"",2,y\n')
+    files = {2018: str(tmp_path / "a.csv"), 2019: str(tmp_path / "b.csv")}
+    for _ in range(2):
+        loaded = loads.load_case_files(spark, files, str(tmp_path / "store"))
+        found = {tuple(r) for r in loaded.select("usscidn", "fiscal_year", "age", "district", "nwstat1").collect()}
+        assert loaded.count() == 3
+        assert found == {("1", 2018, " 041", 'a "b",\nc', None), (None, 2019, None, "05", None), ("2", 2019, None, None, None)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cube_of_all_years_counts_each_case_once(spark, folder):
+    base_dir = data_dir(folder)
+    cube = ingest.all_years_cube(spark, base_dir)
+    parsed, _ = ingest.fixed_width_rows(spark, base_dir)
+    older = {(str(r.usscidn), r.fiscal_year) for r in parsed.where("usscidn is not null").collect()}
+    newer = {(r.usscidn, r.fiscal_year) for r in base.case_rows(spark, base_dir).select("usscidn", "fiscal_year").collect()}
+    assert cube.agg(F.sum("total_count")).first()[0] == len(older | newer)
+    alone = F.col("fiscal_year").isin(sorted({year for _, year in newer} - {year for _, year in older}))
+    rows = [{tuple(r) for r in c.where(alone).collect()} for c in (cube, dashboard.case_cube(spark, base_dir))]
+    assert rows[0] == rows[1] and rows[0]
+    assert {year for _, year in older} <= {r.fiscal_year for r in cube.where("supervised_release_flag is not null").collect()}
