@@ -2,12 +2,12 @@
 
 1. Each text becomes the set of its distinct `shingle`-word sequences. Documents with equal sets form a class,
    and one set stands for all of them from here on.
-2. A fast similarity sketch has COORDINATES values. In each round every shingle is thrown into one random bin and
+2. A fast similarity sketch has BAND values for each band. In each round every shingle is thrown into one random bin and
    a bin keeps its smallest value of the first round that reached it; late rounds throw all shingles into one bin
    each, so no coordinate stays empty even for a single shingle. Two sets agree in a coordinate with a
    probability equal to their similarity.
-3. Classes that agree in a whole band of BAND coordinates are candidates. A pair of similarity 0.85 misses all
-   24 bands with a probability below one in a million.
+3. Classes that agree in a whole band of BAND coordinates are candidates. There are as many bands as it takes for a
+   pair at the similarity asked for to miss them all with a probability of at most MISSED: 24 at 0.85, 36 at 0.8.
 4. Shingles that no other candidate has can't be shared. Counting them (in a count-min sketch, which never takes
    a shared shingle for an unshared one) bounds the similarity of any pair from above. Most members of a large
    group of loosely similar texts are settled by this bound alone.
@@ -17,6 +17,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,8 @@ from casework.llm.components import checkpointed, components
 from casework.llm.sketch import maybe_repeated, repeated_bits
 from casework.llm.words import GRAM_BASE, Words, mix, slices, spans_hash
 
-COORDINATES, BAND = 120, 5
+BAND = 5
+MISSED = 8e-7
 CELLS = 1 << 25
 _ROW_BITS = 12
 
@@ -47,6 +49,7 @@ def near_duplicate_groups(
     """
     named = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = named.schema["id"].dataType
+    bands = band_count(percent)
     sketch_schema = StructType(
         [
             StructField("id", id_type),
@@ -56,7 +59,7 @@ def near_duplicate_groups(
             StructField("bands", ArrayType(LongType())),
         ]
     )
-    sketched = checkpointed(named.mapInArrow(lambda batches: _sketches(batches, shingle), sketch_schema))
+    sketched = checkpointed(named.mapInArrow(lambda batches: _sketches(batches, shingle, bands), sketch_schema))
     classes = sketched.where("n > 0").groupBy("k1", "k2").agg(F.min("id").alias("rep"))
     standing = sketched.join(classes.select(F.col("rep").alias("id"), "k1", "k2"), ["id", "k1", "k2"])
     buckets = standing.select(F.col("id").alias("rep"), "n", F.explode("bands").alias("bucket")).distinct()
@@ -203,14 +206,14 @@ def _common(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.
         yield pa.record_batch([batch.column("rep"), np.diff(total).astype(np.int32)], ["rep", "common"])
 
 
-def _sketches(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], shingle: int, n_bands: int) -> Iterator[pa.RecordBatch]:
     for batch, row, values, first in _shingled(batches, shingle):
         keys = []
         for seed in (11, 12):
             total = np.zeros(len(values) + 1, dtype=np.uint64)
             np.cumsum(mix(values + np.uint64(seed << 56)), out=total[1:])
             keys.append((total[first[1:]] - total[first[:-1]]).view(np.int64))
-        bands = band_keys(similarity_sketch(row, values, batch.num_rows))
+        bands = band_keys(similarity_sketch(row, values, batch.num_rows, n_bands * BAND))
         offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * bands.shape[1]
         lists = pa.ListArray.from_arrays(offsets, bands.ravel().view(np.int64))
         yield pa.record_batch(
@@ -218,16 +221,21 @@ def _sketches(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Re
         )
 
 
-def similarity_sketch(row: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
-    """Sketch (n_rows x COORDINATES) of each row's set of values; rows without values stay at the largest value."""
-    t = COORDINATES
+def band_count(percent: int) -> int:
+    """Bands that a pair with this similarity misses altogether with a probability of at most MISSED."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((min(percent, 99) / 100) ** BAND)))
+
+
+def similarity_sketch(row: np.ndarray, values: np.ndarray, n_rows: int, t: int) -> np.ndarray:
+    """Sketch (n_rows x t) of each row's set of values; rows without values stay at the largest value."""
+    seeds = mix(np.arange(1, 2 * t + 1, dtype=np.uint64))
     sketch = np.full(n_rows * t, np.iinfo(np.uint64).max, dtype=np.uint64)
     for turn in range(2 * t):
         if not len(row):
             break
-        thrown = mix(values + np.uint64((turn + 1) << 54))
+        thrown = mix(values + seeds[turn])
         spot = (thrown % np.uint64(t)).astype(np.int64) if turn < t else turn - t
-        np.minimum.at(sketch, row * t + spot, (np.uint64(turn) << np.uint64(56)) | (mix(thrown) >> np.uint64(8)))
+        np.minimum.at(sketch, row * t + spot, (np.uint64(turn) << np.uint64(48)) | (mix(thrown) >> np.uint64(16)))
         empty = (sketch.reshape(n_rows, t) == np.iinfo(np.uint64).max).any(axis=1)
         left = empty[row]
         if not left.all():
@@ -237,7 +245,7 @@ def similarity_sketch(row: np.ndarray, values: np.ndarray, n_rows: int) -> np.nd
 
 def band_keys(sketch: np.ndarray) -> np.ndarray:
     """One key for each band of BAND coordinates; equal bands have equal keys."""
-    keys = np.zeros((len(sketch), COORDINATES // BAND), dtype=np.uint64)
+    keys = np.zeros((len(sketch), sketch.shape[1] // BAND), dtype=np.uint64)
     for k in range(BAND):
         keys = mix(keys + sketch[:, k::BAND])
     return mix(keys + np.arange(keys.shape[1], dtype=np.uint64))

@@ -37,8 +37,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
+    """One document of each group of near-duplicates, linked from a similarity of 0.8."""
+    kept = near_duplicates.near_duplicate_groups(docs, percent=80).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
