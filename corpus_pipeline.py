@@ -36,10 +36,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     return _unpacked(stripped.where("n_lines_removed = 0 or trim(text) <> ''"), docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """text, the other columns as `_row`, and `_key`: a number for each row of written documents.
+
+    It is made of the row's file and its place in that file, so it stays the same however often the rows are read.
+    """
+    file = F.col("_metadata.file_path").alias("_file")
+    names = sorted(row[0] for row in docs.select(file).distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(names)), "_number long, _file string")
+    rows = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"), file, F.col("_metadata.row_index").alias("_at"))
+    key = F.shiftleft("_number", 40) + F.col("_at")
+    return rows.join(F.broadcast(numbers), "_file").select("text", "_row", key.alias("_key"))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, linked from a similarity of 0.8."""
-    kept = near_duplicates.near_duplicate_groups(docs, percent=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near-duplicates, linked from a similarity of 0.8, whatever the rows' doc_id."""
+    rows = _numbered(docs)
+    kept = near_duplicates.near_duplicate_groups(rows, percent=80, id_column="_key").where("kept").select("_key")
+    return _unpacked(rows.join(kept, "_key", "left_semi"), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -26,3 +26,12 @@ def test_copies_from_a_similarity_of_four_fifths_go(spark, scratch_dir):
         # 82 of 100 shingles are shared by a text and its copy with a new end: 0.82 of all.
         rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:86] + prose(100 + k, 9)))]
     assert len(kept(spark, f"{scratch_dir}/four-fifths", rows)) == 20
+
+
+def test_near_duplicates_are_told_apart_by_row(spark, scratch_dir):
+    one, two, three, four = (" ".join(prose(k, 60)) for k in range(200, 204))
+    near = " ".join(two.split()[:58])
+    rows = [(None, one), (None, three), (5, two), (5, two), (5, four), (6, near), (7, None), (7, "")]
+    found = kept(spark, f"{scratch_dir}/by-row", rows)
+    assert sorted(text for _, text in found if text) == sorted([one, three, four, next(t for _, t in found if t in (two, near))])
+    assert {(None, one), (None, three), (5, four), (7, None), (7, "")} <= set(found)
