@@ -49,7 +49,7 @@ _ARTICLE = ("article", "main")
 
 
 def main_text(page: str | None) -> str:
-    """Blocks of the article in page order, joined by newlines; white space within a block is one space."""
+    """Blocks of the article in page order, joined by empty lines; white space within a block is one space."""
     lines = _lines(page or "")
     lengths = np.array([length for _, length in lines] + [0] * WINDOW)
     curve = np.convolve(lengths, np.ones(WINDOW, dtype=np.int64))[: len(lengths)]
@@ -61,7 +61,7 @@ def main_text(page: str | None) -> str:
         if not level and start is not None:
             best = max(best, (total, start, k), key=lambda run: run[0])
             start = None
-    return "\n".join(text for text, _ in lines[best[1] : best[2]] if text)
+    return "\n\n".join(text for text, _ in lines[best[1] : best[2]] if text)
 
 
 def _lines(page: str) -> list[tuple[str, int]]:

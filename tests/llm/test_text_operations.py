@@ -148,7 +148,7 @@ def test_main_text_leaves_out_everything_beside_the_article():
     <article><h1>A &amp; B</h1><p>First  <b>para</b>graph&nbsp;here.<p>Yes.<div class=share>Share</div>
     <form><input><p>Mail</p></form><p>Last one.</p></article><section id="comments"><p>Great text!</p></section>
     <footer>Imprint</footer></body></html>"""
-    assert main_text.main_text(page) == "A & B\nFirst paragraph here.\nYes.\nLast one."
+    assert main_text.main_text(page) == "A & B\n\nFirst paragraph here.\n\nYes.\n\nLast one."
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
