@@ -3,8 +3,11 @@
 Markup is stripped so that every block element is a line. Lines in containers that never hold the article (menus,
 forms, adverts, comments and so on) are dropped, and the edges of sections leave empty lines. Summing the text
 lengths over a sliding window of WINDOW lines gives a curve that surges where the article begins and dives to zero
-where it ends. The text between the surge and the dive with the most text in between is the article. Link text has
-no length of its own, so link lists do not raise the curve.
+where it ends. Link text has no length of its own, so link lists do not raise the curve.
+
+The stretch between a surge and a dive with the most text shows which container holds the article: the innermost one
+with over half of that text. The article reaches from the first to the last text in that container, with all that
+stands in between, such as lists of links. An <article> element is taken whole.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,12 +50,51 @@ _ASIDE_NAMES = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ARTICLE = ("article", "main")
+_CONTAINERS = frozenset(("div", "section", *_ARTICLE))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+class Line(NamedTuple):
+    """A line, the length of its text outside links, the number of its container, and whether it is a heading."""
+
+    text: str
+    length: int
+    container: int
+    heading: bool = False
+
+
+class Containers:
+    """Containers of a page, numbered as they open; those within container k are k + 1 to end[k] - 1. 0 is the page."""
+
+    def __init__(self) -> None:
+        self.tags, self.parents, self.end, self.open = [""], [0], [0], [0]
+
+    def enter(self, tag: str) -> None:
+        self.parents.append(self.open[-1])
+        self.open.append(len(self.tags))
+        self.tags.append(tag)
+        self.end.append(0)
+
+    def leave(self, tag: str) -> None:
+        """Close the innermost open container of this kind and all within it."""
+        for k in range(len(self.open) - 1, 0, -1):
+            if self.tags[self.open[k]] == tag:
+                self._close(k)
+                break
+
+    def finish(self) -> None:
+        self._close(0)
+
+    def _close(self, k: int) -> None:
+        for number in self.open[k:]:
+            self.end[number] = len(self.tags)
+        del self.open[k:]
 
 
 def main_text(page: str | None) -> str:
     """Blocks of the article in page order, joined by empty lines; white space within a block is one space."""
-    lines = _lines(page or "")
-    lengths = np.array([length for _, length in lines] + [0] * WINDOW)
+    lines, containers = _lines(page or "")
+    lengths = np.array([line.length for line in lines] + [0] * WINDOW)
     curve = np.convolve(lengths, np.ones(WINDOW, dtype=np.int64))[: len(lengths)]
     best, start, total = (0, 0, 0), None, 0
     for k, level in enumerate(curve):
@@ -61,24 +104,63 @@ def main_text(page: str | None) -> str:
         if not level and start is not None:
             best = max(best, (total, start, k), key=lambda run: run[0])
             start = None
-    return "\n\n".join(text for text, _ in lines[best[1] : best[2]] if text)
-
-
-def _lines(page: str) -> list[tuple[str, int]]:
-    """Lines of a page with the length of their text outside links; empty lines at the edges of sections."""
-    lines: list[tuple[str, int]] = []
+    start, end = _limits(lines, containers, *best) if best[0] else (0, 0)
+    return "\n\n".join(line.text for line in lines[start:end] if line.text)
+
+
+def _limits(lines: list[Line], containers: Containers, total: int, start: int, end: int) -> tuple[int, int]:
+    """First line of the article and the one after its last, from the stretch of lines with the most text."""
+    held = [0] * len(containers.tags)
+    for line in lines[start:end]:
+        held[line.container] += line.length
+    for k in range(len(held) - 1, 0, -1):
+        held[containers.parents[k]] += held[k]
+    home = max(k for k, size in enumerate(held) if 2 * size > total)
+    article = home
+    while article and containers.tags[article] != "article":
+        article = containers.parents[article]
+    home = article or home
+    # Directly in the page stand all its parts, so there only lines outside any other container count.
+    inside = [home <= line.container < (containers.end[home] if home else 1) for line in lines]
+    own = [k for k, line in enumerate(lines) if inside[k] and (line.text if article else line.length)]
+    while end > start and not lines[end - 1].length:
+        end -= 1
+    start, end = min([start, *own[:1]]), max([end, *(k + 1 for k in own[-1:])])
+    if article:
+        return start, end
+
+    # A few links next to the text belong to it, such as a linked headline; more of them are a list of links.
+    first, last = start, end
+    while first and inside[first - 1] and lines[first - 1].text:
+        first -= 1
+    while last < len(lines) and inside[last] and lines[last].text:
+        last += 1
+    if start - first >= WINDOW or not home:
+        first = min((k for k in range(max(first, start - WINDOW), start) if lines[k].heading), default=start)
+    return first, last if last - end < WINDOW else end
+
+
+def _lines(page: str) -> tuple[list[Line], Containers]:
+    """Lines of a page and its containers; empty lines at the edges of sections."""
+    lines: list[Line] = []
+    containers = Containers()
     parts: list[str] = []
     skipped, depth, inside, links, unlinked = "", 0, 0, 0, 0
+    heading, dropped = False, False
 
     def flush(gap: bool = False) -> None:
-        nonlocal unlinked
-        text = " ".join(html.unescape("".join(parts)).split())
+        nonlocal unlinked, heading, dropped
+        text, container = " ".join(html.unescape("".join(parts)).split()), containers.open[-1]
         if text:
-            lines.append((text, min(unlinked, len(text))))
+            # What is dropped between two paragraphs of a container does not part them.
+            if dropped and lines and lines[-1].container != container:
+                lines.extend([Line("", 0, container)] * WINDOW)
+            lines.append(Line(text, min(unlinked, len(text)), container, heading))
+            dropped = False
         if gap and lines:
-            lines.extend([("", 0)] * WINDOW)
+            lines.extend([Line("", 0, container)] * WINDOW)
         parts.clear()
-        unlinked = 0
+        unlinked, heading = 0, False
 
     def add(text: str) -> None:
         nonlocal unlinked
@@ -102,8 +184,8 @@ def _lines(page: str) -> list[tuple[str, int]]:
                     skipped = ""
                 continue
         if not closing and tag not in _VOID and _beside(tag, token["rest"], inside):
-            flush(gap=not inside)
-            skipped, depth = tag, 1
+            flush()
+            skipped, depth, dropped = tag, 1, dropped or not inside
             continue
         if tag == "a":
             links = 0 if closing else 1
@@ -113,11 +195,15 @@ def _lines(page: str) -> list[tuple[str, int]]:
         elif tag in _BLOCKS:
             flush()
             links = 0
+            heading = tag in _HEADINGS and not closing
         elif tag in ("br", "td", "th"):
             add(" ")
+        if tag in _CONTAINERS:
+            containers.leave(tag) if closing else containers.enter(tag)
     add(page[at:])
     flush()
-    return lines
+    containers.finish()
+    return lines, containers
 
 
 def _beside(tag: str, rest: str, inside: int) -> bool:

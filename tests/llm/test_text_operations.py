@@ -152,6 +152,25 @@ def test_main_text_leaves_out_everything_beside_the_article():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_main_text_keeps_every_part_of_the_article():
+    first, second = (f"<p>{prose(k, 30)}</p><p>{prose(k + 1, 30)}</p>" for k in (50, 52))
+    texts = [prose(k, 30) for k in range(50, 54)]
+    sources = "<ul>" + "".join(f"<li><a href={k}>Source {k}</a></li>" for k in range(5)) + "</ul>"
+    names = [f"Source {k}" for k in range(5)]
+    title = "<h1><a href=/>Title</a></h1>"
+    nav = "<nav><a href=/>Home</a></nav><div><p>Slogan</p></div><nav><a href=/>Top</a></nav>"
+    links = "<div><ul>" + "<li><a href=/>Elsewhere</a></li>" * 6 + "</ul></div>"
+    advert = "<div class=ad>Buy</div><aside>Aside</aside>"
+
+    def blocks(page: str) -> list[str]:
+        return main_text.main_text(f"<html><body>{nav}{page}{links}</body></html>").split("\n\n")
+
+    for opening, closing in (("<article>", "</article>"), ("<main>", "</main>"), ("<div id=text>", "</div>"), ("", "")):
+        assert blocks(opening + title + first + sources + second + closing) == ["Title", *texts[:2], *names, *texts[2:]]
+        assert blocks(opening + first + advert + second + closing) == texts
+    assert blocks(f"<article>{first}{second}{sources}</article>") == [*texts, *names]
+
+
 def test_licences_by_wording(spark):
     texts = ["x\nLicensed under the Apache License, Version 2.0.\ny", licence_scan._PERMISSION, "nothing here", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
