@@ -20,6 +20,39 @@ _PERMISSION = (
     "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
     "the Software."
 )
+_BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met:"
+)
+_BSD_CLAUSES = (
+    " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_NAMES = (
+    " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+
+
+def _gnu(kind: str, version: str, subject: str = "program") -> str:
+    """Notice of a GNU licence."""
+    return (
+        f"This {subject} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
+        f"Public License as published by the Free Software Foundation, either version {version} of the License, or (at "
+        "your option) any later version."
+    )
+
+
+def _creative_commons(short: str, long: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under CC {short} 4.0.",
+        f"This work is licensed under a Creative Commons {long} 4.0 International License.",
+    )
+
+
+#: The opening that the BSD licences share. A text is under the one with three clauses if it declares that one too.
+_BSD = "BSD"
 #: Licence (SPDX identifier) and the wordings by which texts declare it.
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
@@ -30,36 +63,47 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License.", _PERMISSION),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met:",
+        _BSD_NAMES,
+        _BSD_OPENING + _BSD_CLAUSES + _BSD_NAMES,
     ),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_OPENING + _BSD_CLAUSES),
+    _BSD: (_BSD_OPENING,),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
+        _gnu("General", "3"),
     ),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "MPL-2.0": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
-        "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        _gnu("General", "2"),
     ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        _gnu("Affero General", "3"),
     ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        _gnu("Lesser General", "3"),
+        _gnu("Lesser General", "3", "library"),
     ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        _gnu("Lesser General", "2.1"),
+        _gnu("Lesser General", "2.1", "library"),
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "CC0-1.0": ("This work is dedicated to the public domain under CC0 1.0.",),
 }
 
@@ -109,6 +153,10 @@ def find_licences(
         return F.array_max(F.array(*scores))
 
     matches = sized.select("doc_id", F.filter(F.transform("bigrams", best), lambda m: m["dice"] >= threshold).alias("found"))
+    three = F.array_contains("found.licence", "BSD-3-Clause")
+    bsd = F.when(three, "BSD-3-Clause").otherwise("BSD-2-Clause")
+    named = F.transform("found", lambda m: m.withField("licence", F.when(m["licence"] == _BSD, bsd).otherwise(m["licence"])))
+    matches = matches.select("doc_id", named.alias("found"))
     top = F.array_max("found")
     return matches.select(
         "doc_id",

@@ -178,6 +178,30 @@ def test_licences_by_wording(spark):
     assert found == {0: "Apache-2.0", 1: "MIT", 2: None, 3: None, 4: None}
 
 
+def test_similar_licences_are_told_apart(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
+    commons = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
+    opening, clauses, names = licence_scan._BSD_OPENING, licence_scan._BSD_CLAUSES, licence_scan._BSD_NAMES
+    texts = [
+        (gnu.format("program", "General", 2), "GPL-2.0"),
+        (gnu.format("program", "General", 3), "GPL-3.0"),
+        (gnu.format("program", "Affero General", 3), "AGPL-3.0"),
+        (gnu.format("program", "Lesser General", 3), "LGPL-3.0"),
+        (gnu.format("library", "Lesser General", 2.1), "LGPL-2.1"),
+        (commons.format("NonCommercial-ShareAlike"), "CC-BY-NC-SA-4.0"),
+        (commons.format("NonCommercial-NoDerivatives"), "CC-BY-NC-ND-4.0"),
+        (commons.format("NoDerivatives"), "CC-BY-ND-4.0"),
+        (f"{opening}\n\n{clauses}", "BSD-2-Clause"),
+        (f"{opening}\n\n{clauses}\n\n{names}", "BSD-3-Clause"),
+        (opening + clauses, "BSD-2-Clause"),
+        (opening + clauses + names, "BSD-3-Clause"),
+    ]
+    texts += [(text, name) for name, wordings in licence_scan.TEMPLATES.items() if name != "BSD" for text in wordings]
+    docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licence_scan.find_licences(docs).collect()}
+    assert found == {k: [name] for k, (_, name) in enumerate(texts)}
+
+
 def test_roles_are_recovered_without_markers(spark):
     turns = []
     for k in range(60):
