@@ -3,11 +3,16 @@
 Passages (single lines, and blocks of lines between blank lines) are lower-cased and reduced to words of letters and
 digits. The Dice coefficient of two bigram sets of sizes a and b is at most 2 * min(a, b) / (a + b), so a template is
 compared only with passages of a size that can reach the threshold. Everything runs as column expressions.
+
+A notice within a longer line or paragraph is found by its anchor, a word pair that is rare elsewhere: wherever it occurs,
+each wording with that anchor is compared with as many words around it as the wording has.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +56,7 @@ def _creative_commons(short: str, long: str) -> tuple[str, ...]:
     )
 
 
-#: The opening that the BSD licences share. A text is under the one with three clauses if it declares that one too.
+#: The conditions that the BSD licences share. A text is under the one with three clauses if it declares that one too.
 _BSD = "BSD"
 #: Licence (SPDX identifier) and the wordings by which texts declare it.
 TEMPLATES: dict[str, tuple[str, ...]] = {
@@ -66,8 +71,8 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         _BSD_NAMES,
         _BSD_OPENING + _BSD_CLAUSES + _BSD_NAMES,
     ),
-    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.", _BSD_OPENING + _BSD_CLAUSES),
-    _BSD: (_BSD_OPENING,),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.",),
+    _BSD: (_BSD_OPENING, _BSD_OPENING + _BSD_CLAUSES),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
@@ -107,6 +112,12 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "CC0-1.0": ("This work is dedicated to the public domain under CC0 1.0.",),
 }
 
+#: Word pairs that show where a notice may stand. Wordings that resemble each other share theirs.
+ANCHORS = (
+    "mit license", "apache license", "general public", "mozilla public", "creative commons", "cc by", "cc0 1", "bsd 3",
+    "bsd 2", "binary forms", "endorse or", "hereby granted",
+)
+
 
 def find_licences(
     docs: DataFrame, threshold: float = 0.8, templates: dict[str, tuple[str, ...]] | None = None
@@ -117,11 +128,14 @@ def find_licences(
     match, `licence` with its `dice` (null if none; of equal ones the first by name). Null and empty texts declare
     nothing. Each passage declares its best match at or above `threshold`.
     """
-    wordings = []
+    wordings, anchored = [], {}
     for name, texts in sorted((TEMPLATES if templates is None else templates).items()):
         for text in texts:
             words = re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
             pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
+            in_order = [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
+            for anchor in [a for a in (*ANCHORS, max(pairs, key=len, default="")) if a in pairs][:1]:
+                anchored.setdefault(anchor, []).append((len(wordings), name, pairs, in_order.index(anchor), len(words)))
             wordings.append((name, pairs))
     sizes = [len(pairs) for _, pairs in wordings]
     least = min(sizes) * threshold / (2 - threshold)
@@ -129,30 +143,32 @@ def find_licences(
 
     text = F.coalesce("text", F.lit(""))
     blocks = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda block: block.contains("\n"))
-    passages = docs.select("doc_id", F.concat(F.split(text, "\n"), blocks).alias("passages"))
+    lower = F.lower(text)
+    hinted = reduce(or_, [lower.contains(a.split()[0]) & lower.contains(a.split()[1]) for a in anchored])
+    plain = F.when(hinted, F.trim(F.regexp_replace(lower, "[^a-z0-9]+", " ")))
+    passages = docs.select("doc_id", F.concat(F.split(text, "\n"), blocks).alias("passages"), plain.alias("plain"))
+    passages = passages.withColumn("all_words", F.split("plain", " "))
+    within = F.concat(*[_around(anchor, rivals) for anchor, rivals in anchored.items()])
     words = F.transform(
         "passages", lambda p: F.split(F.trim(F.regexp_replace(F.lower(p), "[^a-z0-9]+", " ")), " ")
     )
     # A passage of n words has at most n - 1 distinct bigrams.
-    worded = passages.select("doc_id", F.filter(words, lambda w: F.size(w) - 1 >= least).alias("words"))
+    worded = passages.select("doc_id", within.alias("within"), F.filter(words, lambda w: F.size(w) - 1 >= least).alias("words"))
     bigrams = F.transform("words", _bigrams)
-    sized = worded.select("doc_id", F.filter(bigrams, lambda b: F.size(b).between(least, most)).alias("bigrams"))
+    sized = worded.select("doc_id", "within", F.filter(bigrams, lambda b: F.size(b).between(least, most)).alias("bigrams"))
 
     def best(found: Column) -> Column:
         scores = [
             F.when(
                 F.size(found).between(len(pairs) * threshold / (2 - threshold), len(pairs) * (2 - threshold) / threshold),
-                F.struct(
-                    (F.size(F.array_intersect(found, F.array(*map(F.lit, pairs)))) * 2.0 / (F.size(found) + len(pairs))).alias("dice"),
-                    F.lit(-rank).alias("order"),
-                    F.lit(name).alias("licence"),
-                ),
+                _score(found, rank, name, pairs),
             )
             for rank, (name, pairs) in enumerate(wordings)
         ]
         return F.array_max(F.array(*scores))
 
-    matches = sized.select("doc_id", F.filter(F.transform("bigrams", best), lambda m: m["dice"] >= threshold).alias("found"))
+    scored = F.concat(F.transform("bigrams", best), "within")
+    matches = sized.select("doc_id", F.filter(scored, lambda m: m["dice"] >= threshold).alias("found"))
     three = F.array_contains("found.licence", "BSD-3-Clause")
     bsd = F.when(three, "BSD-3-Clause").otherwise("BSD-2-Clause")
     named = F.transform("found", lambda m: m.withField("licence", F.when(m["licence"] == _BSD, bsd).otherwise(m["licence"])))
@@ -171,6 +187,34 @@ def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     return find_licences(spark.read.parquet(f"{base_dir}/documents.parquet"))
 
 
+def _score(found: Column, rank: int, name: str, pairs: list[str]) -> Column:
+    """Dice coefficient of a passage's bigrams and those of a wording."""
+    shared = F.size(F.array_intersect(found, F.array(*map(F.lit, pairs))))
+    dice = (shared * 2.0 / (F.size(found) + len(pairs))).alias("dice")
+    return F.struct(dice, F.lit(-rank).alias("order"), F.lit(name).alias("licence"))
+
+
+def _around(anchor: str, rivals: list[tuple[int, str, list[str], int, int]]) -> Column:
+    """The best score at each place of `all_words` where the anchor stands."""
+    first, second = anchor.split()
+    words = F.col("all_words")
+    places = F.filter(
+        F.sequence(F.lit(1), F.size(words) - 1),
+        lambda k: (F.element_at(words, k) == first) & (F.element_at(words, k + 1) == second),
+    )
+
+    def best(place: Column) -> Column:
+        scores = []
+        for rank, name, pairs, before, size in rivals:
+            start = F.greatest(place - before, F.lit(1))
+            window = F.slice(words, start, place - before + size - start)
+            scores.append(_score(_bigrams(window), rank, name, pairs))
+        return F.array_max(F.array(*scores))
+
+    none = F.array().cast("array<struct<dice:double,order:int,licence:string>>")
+    return F.when(F.col("plain").contains(anchor), F.transform(places, best)).otherwise(none)
+
+
 def _bigrams(words: Column) -> Column:
     return F.array_distinct(
         F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1), lambda a, b: F.concat_ws(" ", a, b))

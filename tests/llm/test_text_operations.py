@@ -196,12 +196,26 @@ def test_similar_licences_are_told_apart(spark):
         (opening + clauses, "BSD-2-Clause"),
         (opening + clauses + names, "BSD-3-Clause"),
     ]
-    texts += [(text, name) for name, wordings in licence_scan.TEMPLATES.items() if name != "BSD" for text in wordings]
+    texts += [(text, name) for name, wordings in licence_scan.TEMPLATES.items() if name != licence_scan._BSD for text in wordings]
     docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.licences for r in licence_scan.find_licences(docs).collect()}
     assert found == {k: [name] for k, (_, name) in enumerate(texts)}
 
 
+def test_licences_within_longer_lines(spark):
+    texts = [
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+        (f"{prose(60, 50)} {licence_scan._gnu('Lesser General', '3')} {prose(61, 50)}", ["LGPL-3.0"]),
+        (f"{prose(62, 50)} Licensed under CC BY-NC-SA 4.0. {prose(63, 9)} {licence_scan._PERMISSION} x", ["CC-BY-NC-SA-4.0", "MIT"]),
+        ("MIT License", []),
+        ("Permits licenses; the general public may visit the creative commons room.", []),
+    ]
+    docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in licence_scan.find_licences(docs).collect()}
+    assert found == {k: names for k, (_, names) in enumerate(texts)}
+
+
 def test_roles_are_recovered_without_markers(spark):
     turns = []
     for k in range(60):
