@@ -10,6 +10,7 @@ from casework.operators.dedupe import first_per_key
 from casework.plans import base
 from casework.plans.loads import case_store
 from casework.sources import store
+from casework.sources.encodings import repaired_lines
 from casework.sources.fixed_width import scan_fixed_width
 from casework.sources.layout import layout_positions as parse_layouts
 from casework.sources.tables import CASE_CONTENT_COLUMNS, read_table
@@ -56,6 +57,22 @@ def fixed_width_scan(spark: SparkSession, base_dir: str, store_dir: str | None =
     return spark.read.parquet(path).select(*parsed.columns)
 
 
+def load_encoded_lines(spark: SparkSession, lines: DataFrame, layout_lines: DataFrame, store_dir: str | None = None) -> DataFrame:
+    """Fixed-width lines given as bytes of mixed encodings: file_name, line_no, the repaired line and its repair.
+
+    The repaired lines are written, and from that table their typed fields, the lines that can't be cut, and a report of every
+    repaired line.
+    """
+    root = store.run_dir(spark, store_dir, "encoded_lines")
+    path = store.publish(repaired_lines(lines).select("file_name", "line_no", "line", "repair"), root, "lines")
+    repaired = spark.read.parquet(path)
+    parsed, quarantined = scan_fixed_width(repaired.drop("repair"), parse_layouts(layout_lines))
+    store.publish(parsed, root, "fixed_width_cases", partition_by=["fiscal_year"])
+    store.publish(quarantined, root, "quarantined_lines")
+    store.publish(repaired.where("repair <> 'none'"), root, "repaired_lines")
+    return repaired
+
+
 def _as_text(df: DataFrame, keep: tuple[str, ...] = ("fiscal_year",)) -> DataFrame:
     """Every column as text (integers in plain decimal, dates as YYYY-MM-DD), except `keep`."""
     return df.select(*[F.col(c) if c in keep else F.col(c).cast("string").alias(c) for c in df.columns])
