@@ -53,20 +53,21 @@ def append_distinct(store: DataFrame | None, batch: DataFrame, columns: Sequence
     return store.unionByName(new, allowMissingColumns=True).distinct()
 
 
+def rows_to_insert(store: DataFrame | None, batch: DataFrame, key: str = "usscidn", order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
+    """Rows of a batch whose key is not stored yet, the earliest of each key, and all rows without a key."""
+    firsts = first_per_key(batch, [key], order, latest=False)
+    if store is not None:
+        firsts = firsts.join(store.select(key).filter(F.col(key).isNotNull()), on=key, how="left_anti")
+    return firsts.unionByName(batch.filter(F.col(key).isNull()))
+
+
 def insert_ignore(store: DataFrame | None, batch: DataFrame, key: str = "usscidn", order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
     """Insert-or-ignore on `key`: stored keys win; within the batch the earliest row of a key wins.
 
     Rows with a NULL key are always inserted. Columns new in the batch are added (NULL for stored rows).
     """
-    firsts = first_per_key(batch, [key], order, latest=False)
-    nulls = batch.filter(F.col(key).isNull())
-    if store is not None:
-        stored_keys = store.select(key).filter(F.col(key).isNotNull())
-        firsts = firsts.join(stored_keys, on=key, how="left_anti")
-        out = store.unionByName(firsts, allowMissingColumns=True)
-    else:
-        out = firsts
-    return out.unionByName(nulls, allowMissingColumns=True)
+    new = rows_to_insert(store, batch, key, order)
+    return new if store is None else store.unionByName(new, allowMissingColumns=True)
 
 
 def dedupe_keep_last(df: DataFrame, key: str = "usscidn", order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:

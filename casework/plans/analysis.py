@@ -19,6 +19,7 @@ from casework.operators import cube as C
 from casework.operators import decode as D
 from casework.operators import statutes as S
 from casework.operators.dedupe import one_row_per_case
+from casework.operators.schema import cast_by_rule
 from casework.operators.small import among, bounded_values
 from casework.plans import base
 from casework.plans.dashboard import CASE_CUBE_SQL
@@ -127,6 +128,7 @@ def decode_and_match_cases(spark: SparkSession, base_dir: str, store_dir: str |
     merged = fanned_out(spark, base_dir, merged_sources(spark, base_dir))
     decoded = base.decode_all(spark, base_dir, merged)
     decoded = D.origin_labels(D.sentence_labels(decoded)).withColumn("age", code("age"))
+    decoded = cast_by_rule(decoded, [c for c in decoded.columns if c.endswith("_crim_hist")])
     out = S.match_in_row(decoded, dictionary(spark, base_dir))
     path = store.publish(out, store.store_root(spark, store_dir), "decoded_case_table", partition_by=["fiscal_year"])
     return spark.read.parquet(path)

@@ -8,7 +8,9 @@ and switch them at once.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,17 +46,23 @@ def load_case_extracts(spark: SparkSession, base_dir: str, store_dir: str | None
 LOAD_CASE_EXTRACTS_SQL = f"SELECT DISTINCT {CONTENT} FROM case_records"
 
 
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a value of these delimited files may hold a line break: some line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_case_files(spark: SparkSession, files: Mapping[int, str]) -> DataFrame:
     """Case rows of delimited files, given by fiscal year, as text; a path is a file or a folder of files.
 
     Columns are matched by the name in each file's own header, whatever its case and their order. A column that a file
-    lacks is NULL, and so is empty text; other columns are left out. Values may hold separators, quotes and line
-    breaks, so a file is read by one task.
+    lacks is NULL, and so is empty text; other columns are left out. Values may hold separators, quotes and line breaks. A file
+    without line breaks inside values is split over tasks; only one with such values is read by a single task.
     """
     names = [c for c in CASE_CONTENT_COLUMNS if c != "fiscal_year"]
     rows = spark.createDataFrame([], ", ".join(f"{c} {'INT' if c == 'fiscal_year' else 'STRING'}" for c in CASE_CONTENT_COLUMNS))
     for year, path in sorted(files.items()):
-        for frame in csv_frames(spark, path, multiLine=True, escape='"'):
+        for frame in csv_frames(spark, path, multiLine=has_broken_lines(spark, path), escape='"'):
             given = {c.strip().lower(): F.nullif(frame[f"`{c}`"], F.lit("")) for c in frame.columns}
             values = [given.get(c, F.lit(None).cast("string")).alias(c) for c in names]
             rows = rows.unionByName(frame.select(F.lit(year).cast("int").alias("fiscal_year"), *values))
@@ -130,16 +138,17 @@ def insert_ignore(
 ) -> DataFrame:
     """Insert the delivered rows in delivery order into a store keyed by usscidn (existing key wins).
 
-    Two batches split at `cutoff` are inserted one after the other; each stored state is a committed
-    version. Returns the identifying columns of the kept rows.
+    Two batches split at `cutoff` are inserted one after the other. A batch reads the stored keys only and adds its new rows
+    as a part of its own; stored rows are never written again. Returns the identifying columns of the kept rows.
     """
     records = read_table(spark, base_dir, "case_records")
     root = store.run_dir(spark, store_dir, "insert_ignore")
     t = F.to_timestamp_ntz(F.lit(cutoff))
-    first = store.publish(U.insert_ignore(None, records.filter(F.col("delivered_at") < t)), root, "store")
-    second = U.insert_ignore(spark.read.parquet(first), records.filter(F.col("delivered_at") >= t))
-    path = store.publish(second, root, "store")
-    return spark.read.parquet(path).select(*KEY_COLUMNS)
+    for number, batch in enumerate([records.filter(F.col("delivered_at") < t), records.filter(F.col("delivered_at") >= t)]):
+        new = U.rows_to_insert(store.read_parts(spark, root, "store"), batch)
+        store.replace_parts(new.withColumn("batch", F.lit(number)), root, "store", "batch")
+    stored = store.read_parts(spark, root, "store")
+    return (records if stored is None else stored).select(*KEY_COLUMNS)
 
 
 INSERT_IGNORE_SQL = f"""
@@ -175,41 +184,55 @@ FROM d GROUP BY usscidn HAVING sum(n) > 1"""
 
 # ---------------------------------------------------------------- yearly commits with restart
 
-MARKER_SCHEMA = "fiscal_year INT, path STRING"
+MARKER_SCHEMA = "fiscal_year INT, path STRING, covers STRING"
+
+
+def delivered_by_year(records: DataFrame) -> dict[int, str]:
+    """{fiscal_year: what was delivered for it}: the number of rows and a digest of their files and lines."""
+    digest = F.sum(F.xxhash64("source_file", "line_no").cast("decimal(38,0)")).cast("string")
+    covers = F.concat_ws(" ", F.count("*").cast("string"), digest)
+    return dict(records.where("fiscal_year is not null").groupBy("fiscal_year").agg(covers).toLocalIterator())
 
 
-def committed_years(spark: SparkSession, root: str) -> dict[int, str]:
-    """{fiscal_year: data path} of the committed years of a yearly load (one small marker per year)."""
-    markers = [c for c in store.list_children(spark, f"{root}/commits") if c.startswith("fiscal_year=")]
-    done = [m for m in markers if store.is_committed(spark, f"{root}/commits/{m}")]
-    if not done:
-        return {}
-    rows = spark.read.schema(MARKER_SCHEMA).json([f"{root}/commits/{m}" for m in done]).collect()
-    return {int(r["fiscal_year"]): r["path"] for r in rows}
+def committed_years(spark: SparkSession, root: str) -> dict[int, tuple[str, str]]:
+    """{fiscal_year: (data path, what it covers)} of the committed years of a yearly load."""
+    years = [c for c in store.list_children(spark, f"{root}/commits") if c.startswith("fiscal_year=")]
+    markers = [m for m in (store.current_version(spark, f"{root}/commits", year) for year in years) if m]
+    rows = spark.read.schema(MARKER_SCHEMA).parquet(*markers).collect() if markers else []
+    return {r["fiscal_year"]: (r["path"], r["covers"]) for r in rows}
 
 
 def load_years(spark: SparkSession, records: DataFrame, root: str, stop_after: int | None = None) -> bool:
-    """Load the case store one fiscal year at a time, ascending, skipping committed years.
+    """Load the case store one fiscal year at a time, ascending, skipping years committed with the same deliveries.
 
-    A year's rows are written to their own directory, then a marker naming that directory is written;
-    the marker is the commit, so a half-written year is never visible. Returns True when all years are
-    committed, False when stopped after `stop_after` new years.
+    The rows of all open years are split by year in one pass. Then each year is committed by a marker that names its folder
+    and what it covers, so a half-written year is never visible, and a year that got more rows since is loaded again. A
+    restart uses the split of the stopped run. Returns True when all years are committed, False when stopped after
+    `stop_after` newly committed years.
     """
-    done = committed_years(spark, root)
-    todo = [y for y in bounded_values(records, "fiscal_year") if y is not None and y not in done]
+    delivered, done = delivered_by_year(records), committed_years(spark, root)
+    todo = [year for year in sorted(delivered) if done.get(year, ("", ""))[1] != delivered[year]]
+    if not todo:
+        return True
+    split = f"{root}/years/load={hashlib.sha256(repr(sorted(delivered.items())).encode()).hexdigest()[:16]}"
+    whole = store.current_version(spark, split, "split")
+    if whole is None:
+        rows = U.distinct_content(records.where(F.col("fiscal_year").isin(todo)))
+        whole = store.publish(rows, split, "split", partition_by=["fiscal_year"])
     for i, year in enumerate(todo):
         if stop_after is not None and i >= stop_after:
             return False
-        path = f"{root}/years/fiscal_year={year}/{store.new_version()}"
-        U.distinct_content(records.filter(F.col("fiscal_year") == year)).write.mode("errorifexists").parquet(path)
-        marker = spark.createDataFrame([(int(year), path)], MARKER_SCHEMA)
-        marker.coalesce(1).write.mode("overwrite").json(f"{root}/commits/fiscal_year={year}")
+        marker = spark.createDataFrame([(year, f"{whole}/fiscal_year={year}", delivered[year])], MARKER_SCHEMA)
+        store.publish(marker.coalesce(1), f"{root}/commits", f"fiscal_year={year}")
     return True
 
 
 def read_yearly_store(spark: SparkSession, root: str) -> DataFrame | None:
-    paths = list(committed_years(spark, root).values())
-    return spark.read.parquet(*paths).select(*CASE_CONTENT_COLUMNS) if paths else None
+    years = [
+        spark.read.parquet(path).withColumn("fiscal_year", F.lit(year)).select(*CASE_CONTENT_COLUMNS)
+        for year, (path, _) in sorted(committed_years(spark, root).items())
+    ]
+    return reduce(DataFrame.unionByName, years) if years else None
 
 
 def yearly_load_with_restart(
@@ -221,8 +244,8 @@ def yearly_load_with_restart(
 ) -> DataFrame | None:
     """Yearly load with a commit per year; pass the `load_root` of a stopped run to resume it.
 
-    Committed years are skipped and the rest are loaded, so the final store equals the one-pass load
-    however often the job was stopped and rerun. `stop_after` stops after that many newly committed
+    Committed years are skipped unless rows were delivered for them since, and the rest are loaded, so the final store
+    equals the one-pass load however often the job was stopped and rerun. `stop_after` stops after that many newly committed
     years (returns None); a new run goes to a fresh folder under the store root.
     """
     records = read_table(spark, base_dir, "case_records")

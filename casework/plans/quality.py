@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.functions.codes import INTEGER_TEXT, code, dmy_date
+from casework.operators.dedupe import distinct_content
 from casework.operators.small import small_side
 from casework.plans.sqltext import code_sql, dmy_sql
 from casework.sources import store
@@ -39,13 +40,14 @@ def invalid_reasons(records: DataFrame, districts: DataFrame) -> DataFrame:
 def quarantine_invalid_records(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """(source_file, line_no, reason) of rows set aside.
 
-    One pass writes every delivered row with its reasons, partitioned by `valid`: the `valid=true`
-    partition is the clean case store, `valid=false` the quarantine with its reasons. The returned report
-    is read back from the quarantine partition.
+    One pass writes every delivered row with its reasons, partitioned by `valid`; `valid=false` is the quarantine, and the
+    returned report is read back from it. The valid rows, each distinct row once, are the new version of the case store.
     """
     checked = invalid_reasons(read_table(spark, base_dir, "case_records"), read_table(spark, base_dir, "district_states"))
     checked = checked.withColumn("valid", F.size("_reasons") == 0).withColumnRenamed("_reasons", "reasons")
-    path = store.publish(checked, store.store_root(spark, store_dir), "checked_cases", partition_by=["valid"])
+    root = store.store_root(spark, store_dir)
+    path = store.publish(checked, root, "checked_cases", partition_by=["valid"])
+    store.publish(distinct_content(spark.read.parquet(path).where("valid = true")), root, "case_store", partition_by=["fiscal_year"])
     bad = spark.read.parquet(path).filter(~F.col("valid"))
     return bad.select("source_file", "line_no", F.explode("reasons").alias("reason")).distinct()
 

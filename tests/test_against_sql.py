@@ -25,6 +25,7 @@ MODULES = [
     "casework.plans.panel",
     "casework.plans.analysis",
     "casework.plans.comparisons",
+    "casework.plans.recurrence",
     "casework.streaming.deliveries",
 ]
 

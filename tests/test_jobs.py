@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from casework.functions.formatting import percentage
 from casework.operators.statutes import match_in_row
-from casework.plans import analysis, base, dashboard, ingest, loads, maps
+from casework.plans import analysis, base, dashboard, ingest, loads, maps, quality
 from casework.sources import store
-from casework.sources.tables import read_case_extract_csv
+from casework.sources.tables import CASE_CONTENT_COLUMNS, read_case_extract_csv
 from casework.streaming import deliveries
 from support import data_dir
 
@@ -546,3 +546,54 @@ def test_cube_of_all_years_counts_each_case_once(spark, folder):
     rows = [{tuple(r) for r in c.where(alone).collect()} for c in (cube, dashboard.case_cube(spark, base_dir))]
     assert rows[0] == rows[1] and rows[0]
     assert {year for _, year in older} <= {r.fiscal_year for r in cube.where("supervised_release_flag is not null").collect()}
+
+
+def test_yearly_load_takes_rows_that_arrive_later(spark, scratch_dir):
+    base_dir = data_dir(SF)
+    records = base.case_records(spark, base_dir)
+    root = os.path.join(scratch_dir, "yearly_late")
+    early = records.where("source_file not like '%late%' and source_file not like '%r2%'")
+    assert loads.load_years(spark, early, root) is True
+    before = loads.committed_years(spark, root)
+    assert loads.load_years(spark, records, root) is True
+    final, want = loads.read_yearly_store(spark, root), loads.case_store(spark, base_dir)
+    assert early.count() < records.count()
+    assert final.count() == want.count() and final.exceptAll(want).count() == 0
+    after = loads.committed_years(spark, root)
+    unchanged = {r[0] for r in records.join(early.select("fiscal_year").distinct(), "fiscal_year").select("fiscal_year").distinct().collect()}
+    unchanged -= {r[0] for r in records.exceptAll(early).select("fiscal_year").distinct().collect()}
+    assert all(after[year] == before[year] for year in unchanged)
+
+
+def test_merged_history_columns_are_cast(spark, scratch_dir):
+    types = dict(loads.merge_case_sources(spark, data_dir(SF), store_dir=scratch_dir).dtypes)
+    assert types["chsndt_crim_hist"] == "date"
+    assert {types[f"{c}_crim_hist"] for c in ("chpts", "choff1", "chfed", "chage")} == {"double"}
+
+
+def test_valid_rows_become_the_case_store(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "checked")
+    quality.quarantine_invalid_records(spark, data_dir("odd"), store_dir=root)
+    stored = store.read_current(spark, root, "case_store")
+    checked = store.read_current(spark, root, "checked_cases")
+    assert 0 < stored.count() == checked.where("valid = true").select(*CASE_CONTENT_COLUMNS).distinct().count()
+    assert stored.where("usscidn is null").isEmpty()
+
+
+def test_a_batch_only_adds_files(spark, scratch_dir):
+    loads.insert_ignore(spark, data_dir(SF), store_dir=os.path.join(scratch_dir, "inserts"))
+    folder = glob.glob(os.path.join(scratch_dir, "inserts", "**", "store"), recursive=True)[0]
+    parts = store.current_parts(spark, os.path.dirname(folder), "store")
+    assert sorted(parts) == ["batch=0", "batch=1"]
+    sizes = [spark.read.parquet(f"{folder}/data/{path}").count() for path in parts.values()]
+    assert sum(sizes) == loads.insert_ignore(spark, data_dir(SF), store_dir=scratch_dir).count()
+
+
+def test_delimited_files_are_split_unless_values_hold_line_breaks(spark, scratch_dir):
+    for name, value in (("plain", "Doe, 'J'"), ("broken", "two\nlines")):
+        path = os.path.join(scratch_dir, f"{name}.csv")
+        with open(path, "w") as file:
+            file.write('USSCIDN,District\n' + "".join(f'{i},"{value}"\n' for i in range(50)))
+        assert loads.has_broken_lines(spark, path) is (name == "broken")
+        rows = loads.read_case_files(spark, {2020: path}).select("usscidn", "fiscal_year", "district").collect()
+        assert sorted(rows, key=lambda r: int(r[0])) == [(str(i), 2020, value) for i in range(50)]
