@@ -32,7 +32,12 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+_VALUE = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s>]+)""")
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|/|$)", re.IGNORECASE)
+_NOT_SHOWN = re.compile(
+    r"""(?:^|\s)(?:style\s*=\s*(?:"[^"]*|'[^']*|)display\s*:\s*none|aria-hidden\s*=\s*["']?true)""", re.IGNORECASE
+)
+_FORM_END = re.compile(r"</form\b", re.IGNORECASE)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that begin a new line.
 _BLOCKS = frozenset(
@@ -41,17 +46,27 @@ _BLOCKS = frozenset(
 )
 #: Elements that never hold the article.
 _ASIDE = frozenset("nav footer aside form menu dialog button head".split())
-#: Words in a class, id or role that mark a container as not being part of the article.
+#: Words in a class, id or role that mark a container as not being part of the article, whatever stands beside them.
 _ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement adverts adsense alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo promotion recommended related replies respond search share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget widgets".split()
+    "ads advert advertisement adverts adsense breadcrumb breadcrumbs comments complementary consent contentinfo cookie "
+    "cookies disqus footer gdpr login modal nav navbar navigation newsletter pager pagination popup sidebar signup "
+    "sponsored subscribe toolbar".split()
+)
+#: Words that do so only among themselves and words for parts of a page: "share-buttons", but not "market-share".
+_MAYBE_ASIDE_NAMES = frozenset(
+    "ad alert banner comment menu notice promo promotion recommended related replies respond search share sharing social "
+    "sponsor widget widgets".split()
+)
+_PAGE_PARTS = frozenset(
+    "area articles bar block bottom box buttons container content form group header icons inner item items left links list "
+    "main outer page panel posts primary right row secondary section site stories thread top wrap wrapper".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ARTICLE = ("article", "main")
 _CONTAINERS = frozenset(("div", "section", *_ARTICLE))
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose names say nothing about whether they belong to the article.
+_NAMED_AT_WILL = frozenset(("html", "body", "main", "a", "p", "span", *_HEADINGS))
 
 
 class Line(NamedTuple):
@@ -104,7 +119,8 @@ def main_text(page: str | None) -> str:
         if not level and start is not None:
             best = max(best, (total, start, k), key=lambda run: run[0])
             start = None
-    start, end = _limits(lines, containers, *best) if best[0] else (0, 0)
+    total, start, end = best
+    start, end = _limits(lines, containers, total, start, min(end, len(lines))) if total else (0, 0)
     return "\n\n".join(line.text for line in lines[start:end] if line.text)
 
 
@@ -183,6 +199,8 @@ def _lines(page: str) -> tuple[list[Line], Containers]:
                 if depth <= 0:
                     skipped = ""
                 continue
+        if tag == "form" and not closing and _wraps_page(page, at):
+            continue
         if not closing and tag not in _VOID and _beside(tag, token["rest"], inside):
             flush()
             skipped, depth, dropped = tag, 1, dropped or not inside
@@ -206,14 +224,26 @@ def _lines(page: str) -> tuple[list[Line], Containers]:
     return lines, containers
 
 
+def _wraps_page(page: str, start: int) -> bool:
+    """Whether a form that opens here holds most of the page, as some sites put one around everything."""
+    closing = _FORM_END.search(page, start)
+    return 2 * ((closing.start() if closing else len(page)) - start) > len(page)
+
+
 def _beside(tag: str, rest: str, inside: int) -> bool:
     """Whether an element is no part of the article."""
-    if tag in _ASIDE or (tag == "header" and not inside) or _HIDDEN.search(rest):
+    if tag in _ASIDE or (tag == "header" and not inside) or _HIDDEN.search(_VALUE.sub(" ", rest)) or _NOT_SHOWN.search(rest):
         return tag not in ("html", "body")
-    if tag in ("html", "body", "main", "a", "p", "span") or "=" not in rest:
+    if tag in _NAMED_AT_WILL or "=" not in rest:
+        return False
+    return any(_is_aside_name(name) for found in _NAMES.findall(rest) for name in "".join(found).split())
+
+
+def _is_aside_name(name: str) -> bool:
+    words = {word.lower() for word in _PART.findall(name)}
+    if {"with", "has", "no", "article"} & words:
         return False
-    names = [word.lower() for found in _NAMES.findall(rest) for word in _PART.findall("".join(found))]
-    return not _ASIDE_NAMES.isdisjoint(names) and not {"with", "has", "no", "content", "article"} & set(names)
+    return bool(words & _ASIDE_NAMES or (words & _MAYBE_ASIDE_NAMES and words <= _MAYBE_ASIDE_NAMES | _PAGE_PARTS))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -171,6 +171,31 @@ def test_main_text_keeps_every_part_of_the_article():
     assert blocks(f"<article>{first}{second}{sources}</article>") == [*texts, *names]
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<p>Hello</p>", "Hello"),
+        ("plain text", "plain text"),
+        ("<p>One.</p><p>Two.</p><footer>Imprint</footer>", "One.\n\nTwo."),
+        ("<p title='a hidden gem'>Seen</p>", "Seen"),
+        ('<div class="text-lg hidden md:block"><p>Seen on wide screens</p></div>', "Seen on wide screens"),
+        ("<p>Seen</p><p hidden>Not</p><p hidden=''>Not</p><p style='color:red; display: none'>Not</p>", "Seen"),
+        ("<div class=share-buttons>Tweet</div><p>Text of it</p><div id=comments>Nice!</div>", "Text of it"),
+    ],
+)
+def test_main_text_of_pages_without_article(page, text):
+    assert main_text.main_text(page) == text
+    assert main_text.main_text(f"<html><body>{page}</body></html>") == text
+
+
+def test_main_text_keeps_parts_named_like_page_furniture():
+    texts = [prose(k, 30) for k in range(60, 63)]
+    parts = f"""<h2 id="search">Search</h2><p>{texts[0]}</p><section id="related-work"><p>{texts[1]}</p></section>
+    <div class="market-share"><p>{texts[2]}</p></div>"""
+    for page in (f"<article>{parts}</article>", f"<div>{parts}</div>", f"<form id=all action=/><div>{parts}</div></form>"):
+        assert main_text.main_text(f"<body>{page}</body>") == "\n\n".join(["Search", *texts])
+
+
 def test_licences_by_wording(spark):
     texts = ["x\nLicensed under the Apache License, Version 2.0.\ny", licence_scan._PERMISSION, "nothing here", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
