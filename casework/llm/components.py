@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+ROWS_A_TASK = 500_000
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share: `spark.checkpoint.dir`, else one inside the session's warehouse."""
     return spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
@@ -19,6 +22,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def gathered(df: DataFrame) -> DataFrame:
+    """The rows of df, written to the shared folder and read by one task for each ROWS_A_TASK of them.
+
+    What follows on a small table then runs within that task and needs no shuffle.
+    """
+    written = checkpointed(df)
+    return written.coalesce(1 + written.count() // ROWS_A_TASK)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each node of `links` (columns a, b): columns node, component.
 
@@ -26,7 +38,7 @@ def components(links: DataFrame) -> DataFrame:
     to the smallest node it knows. Both are a grouping with partial aggregation and a join, so a node with very
     many neighbours is no single task's work. Links of a node to itself and null ends are ignored.
     """
-    edges = checkpointed(_larger_first(links.select("a", "b")))
+    edges = gathered(_larger_first(links.select("a", "b")))
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -35,7 +47,7 @@ def components(links: DataFrame) -> DataFrame:
         larger = _larger_first(larger)
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = checkpointed(_larger_first(smaller.unionByName(lowest.select("a", F.col("low").alias("b")))))
+        edges = gathered(_larger_first(smaller.unionByName(lowest.select("a", F.col("low").alias("b")))))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

@@ -22,17 +22,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from casework.llm.components import checkpointed, components
+from casework.llm.components import checkpointed, components, gathered
 from casework.llm.sketch import maybe_repeated, repeated_bits
 from casework.llm.words import GRAM_BASE, Words, mix, slices, spans_hash
 
 BAND = 5
 MISSED = 8e-7
 CELLS = 1 << 25
+BLOCK = 256
 _ROW_BITS = 12
 
 
@@ -64,7 +66,7 @@ def near_duplicate_groups(
     standing = sketched.join(classes.select(F.col("rep").alias("id"), "k1", "k2"), ["id", "k1", "k2"])
     buckets = standing.select(F.col("id").alias("rep"), "n", F.explode("bands").alias("bucket")).distinct()
     shared = buckets.groupBy("bucket").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low <> high")
-    members = checkpointed(buckets.join(shared.select("bucket"), "bucket"))
+    members = gathered(buckets.join(shared.select("bucket"), "bucket"))
     set_schema = StructType([StructField("rep", id_type), StructField("shingles", ArrayType(LongType()))])
     sets = checkpointed(
         named.join(members.select(F.col("rep").alias("id")).distinct(), "id")
@@ -97,7 +99,7 @@ def _reachable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     shared = sets.sparkSession.sparkContext.broadcast(bits)
     schema = StructType([sets.schema["rep"], StructField("common", IntegerType())])
     common = sets.mapInArrow(lambda batches: _common(batches, shared.value), schema)
-    reachable = checkpointed(members.join(common, "rep").where(F.col("common") * 100 >= F.col("n") * percent))
+    reachable = gathered(members.join(common, "rep").where(F.col("common") * 100 >= F.col("n") * percent))
     shared.destroy()
     return reachable
 
@@ -145,30 +147,47 @@ def _grouped(members: DataFrame, sets: DataFrame, bands: DataFrame, percent: int
             .distinct()
             .join(tested, ["a", "b"], "left_anti")
         )
-        pairs = checkpointed(pairs)
+        pairs = gathered(pairs)
         if pairs.isEmpty():
             continue
         confirmed = _confirmed(pairs, sets, percent)
         tested = tested.unionByName(pairs)
-        links = checkpointed(links.unionByName(confirmed))
+        links = gathered(links.unionByName(confirmed))
         groups = components(links)
     return groups
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets reach the similarity."""
-    left = sets.select(F.col("rep").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("rep").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", both.alias("both"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
-        .where(F.col("both") * 100 >= (F.col("sizes") - F.col("both")) * percent)
-        .select("a", "b")
+    """Pairs whose full shingle sets reach the similarity.
+
+    Documents are dealt into blocks of about BLOCK. The pairs between two blocks are compared together, so a set travels once
+    for each block that it has partners in, not once for each partner.
+    """
+    blocks = sets.count() // BLOCK + 1
+    dealt = pairs.withColumns({f"block_{side}": F.pmod(F.xxhash64(side), F.lit(blocks)).cast("int") for side in "ab"})
+    ends = [dealt.select("block_a", "block_b", F.col(side).alias("rep")) for side in "ab"]
+    needed = ends[0].unionByName(ends[1]).distinct().join(sets, "rep")
+    needed = needed.select("block_a", "block_b", F.col("rep").alias("a"), F.lit(None).cast(pairs.schema["b"].dataType).alias("b"), "shingles")
+    both = needed.unionByName(dealt.withColumn("shingles", F.lit(None).cast("array<bigint>")))
+    return both.groupBy("block_a", "block_b").applyInArrow(
+        lambda rows: _similar_pairs(rows, percent), StructType([pairs.schema["a"], pairs.schema["b"]])
     )
 
 
+def _similar_pairs(rows: pa.Table, percent: int) -> pa.Table:
+    """Of the rows with both ends, those whose sets (in the rows with one end) reach the similarity."""
+    paired = rows["b"].is_valid()
+    held, pairs = rows.filter(pc.invert(paired)), rows.filter(paired).select(["a", "b"])
+    values = held["shingles"].combine_chunks()
+    ends = np.cumsum(values.value_lengths().to_numpy(zero_copy_only=False))
+    sets = dict(zip(held["a"].to_pylist(), np.split(values.flatten().to_numpy(), ends[:-1]), strict=True))
+    similar = []
+    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
+        shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+        similar.append(shared * 100 >= (len(sets[a]) + len(sets[b]) - shared) * percent)
+    return pairs.filter(pa.array(similar, pa.bool_()))
+
+
 def _shingled(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[tuple]:
     """Slices with the distinct shingles of each row in order, and where each row's begin."""
     for wide in slices(batches):
