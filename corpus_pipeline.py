@@ -25,8 +25,11 @@ def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents in one of the languages that their labelled part teaches."""
-    found = language_id.predict(_packed(docs), language_id.train_on(docs))
+    """Documents in one of the languages that their labelled part teaches; all of them if no document has a label."""
+    model = language_id.train_on(docs)
+    if not model.languages:
+        return docs
+    found = language_id.predict(_packed(docs), model)
     return _unpacked(found.where("not lang_rejected"), docs.columns)
 
 
@@ -57,8 +60,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without test items of the benchmark."""
-    return decontamination.without_contaminated(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+    """Documents without test items of the benchmark, whatever the rows' doc_id."""
+    rows = _numbered(docs).withColumnRenamed("_key", "doc_id")
+    return _unpacked(decontamination.without_contaminated(rows, spark.read.parquet(f"{base_dir}/benchmark.parquet")), docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
