@@ -29,6 +29,7 @@ NO_LANGUAGE = "und"
 KEYS_AT_ONCE = 1 << 22
 _CELLS = 1 << 25
 _RANGE_WORDS = 1 << 22
+_PARTS = 64
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SEPARATOR = np.isin(np.arange(256), [*b".,;:!?", 10, 11, 12, 13])
@@ -73,7 +74,10 @@ def collocations(docs: DataFrame, least: int = 30, contained_percent: int = 80,
     by_score = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
     lookup = words.select("id", "lang", "word")
     best = scored.withColumn("id", F.col("ids")[0]).join(small_side(lookup), "id").drop("id", "word")
-    best = best.withColumn("place", F.rank().over(by_score)).where(F.col("place") <= per_language)
+    # The best of each language are among the best of its parts, so that no task sorts all phrases of a language.
+    by_part = Window.partitionBy("lang", F.pmod(F.xxhash64("ids"), F.lit(_PARTS))).orderBy(F.desc("score"), F.desc("a"))
+    for order in (by_part, by_score):
+        best = best.withColumn("place", F.rank().over(order)).where(F.col("place") <= per_language)
     spelt = best.select("ids", F.posexplode("ids").alias("at", "id")).join(small_side(lookup), "id")
     spelt = spelt.groupBy("ids").agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("parts"))
     spelt = spelt.select("ids", F.array_join("parts.word", " ").alias("phrase"))
