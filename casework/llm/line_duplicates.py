@@ -1,7 +1,8 @@
 """Removal of lines that repeat, exactly or with one character changed, anywhere in a corpus.
 
 Lines are compared in lower case with white space as single spaces. Two lines are near each other if one edit
-(a character inserted, deleted or replaced) turns one into the other.
+(a character inserted, deleted or replaced) turns one into the other. In a short line one character may change the
+meaning ("Chapter 1", "Chapter 2"), so short lines only repeat exactly.
 
 1. An edit leaves the first or the second half of a line as it was. Partitions count the halves in count-min
    sketches; lines whose halves occur nowhere else are done.
@@ -18,10 +19,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import StringType
 
 from casework.llm.components import checkpointed
 from casework.llm.sketch import maybe_repeated, repeated_bits
@@ -31,23 +33,24 @@ CELLS = 1 << 26
 _SECOND_BASE = 0xA0761D6478BD642F
 
 
-def without_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edit_chars: int = 20) -> DataFrame:
     """docs with repeated lines taken out of `text`, and `n_lines_removed`.
 
     Of equal or near lines the earliest stays (by doc_id, then line number). A line goes if any earlier line is equal
-    or near to it, whether or not that one stays. Lines of fewer than `min_chars` characters always stay. Other
-    columns are kept; a column `n_lines_removed` is replaced. Null texts stay null. Rows with the same doc_id and text
-    are one document and get the same result. Lines of rows without a doc_id come before all others.
+    or near to it, whether or not that one stays. Lines of fewer than `edit_chars` characters go only if they equal an
+    earlier one, and stay if they hold no letter or digit, such as blank lines and brackets. Other columns are kept; a
+    column `n_lines_removed` is replaced. Null texts stay null. Rows with the same doc_id and text are one document and
+    get the same result. Lines of rows without a doc_id come before all others.
     """
     docs = docs.drop("n_lines_removed")
     columns = docs.columns
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    bits = repeated_bits(docs.select("text"), lambda batches: _half_keys(batches, min_chars), CELLS)
+    bits = repeated_bits(docs.select("text"), lambda batches: _keys_of_lines(batches, edit_chars), CELLS)
     marked = docs.sparkSession.sparkContext.broadcast(bits)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     lines = checkpointed(
         keyed.select("doc_id", "_key", "text").mapInArrow(
-            lambda batches: _open_lines(batches, min_chars, marked.value),
+            lambda batches: _open_lines(batches, edit_chars, marked.value),
             f"l1 long, l2 long, doc_id {id_type}, key long, line int, content string",
         )
     )
@@ -58,7 +61,7 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
             F.min(place).alias("place"), F.count("*").alias("times"), F.first("content", ignorenulls=True).alias("content")
         )
     )
-    near = _near_earlier(distinct).withColumn("near", F.lit(True))
+    near = _near_earlier(distinct.where(F.length("content") >= edit_chars)).withColumn("near", F.lit(True))
     decided = (
         distinct.select("l1", "l2", "place", "times")
         .join(near, ["l1", "l2"], "left")
@@ -74,13 +77,9 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
         .select(F.col("doc_id").alias("_doc"), F.col("key").alias("_key"), "_gone")
     )
     joined = keyed.join(gone, (keyed["_key"] == gone["_key"]) & keyed["doc_id"].eqNullSafe(gone["_doc"]), "left")
-    parts = F.split("text", "\n")
-    kept = F.filter(parts, lambda _, k: ~F.array_contains("_gone", k))
     return joined.select(
         *[
-            F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-            if c == "text"
-            else docs[c]
+            _without("text", "_gone").alias("text") if c == "text" else docs[c]
             for c in columns
         ],
         F.coalesce(F.size("_gone"), F.lit(0)).alias("n_lines_removed"),
@@ -93,6 +92,18 @@ def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return without_repeated_lines(docs)
 
 
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    """Each text without the lines of the given numbers (null: all stay)."""
+    kept = []
+    for text, numbers in zip(texts, gone, strict=True):
+        if numbers is not None:
+            out = set(numbers)
+            text = "\n".join(line for k, line in enumerate(text.split("\n")) if k not in out)
+        kept.append(text)
+    return pd.Series(kept, dtype=object)
+
+
 def _near_earlier(distinct: DataFrame) -> DataFrame:
     """Lines (l1, l2) with an earlier line one edit away."""
     halves = distinct.select("l1", "l2", "content").mapInArrow(_halves_of_lines, "half long, l1 long, l2 long")
@@ -128,16 +139,16 @@ def _near_earlier(distinct: DataFrame) -> DataFrame:
 class _Lines:
     """Compared lines of texts: row, line number, content, and hashes."""
 
-    def __init__(self, texts: list[str | None], min_chars: int):
+    def __init__(self, texts: list[str | None], edit_chars: int = 0):
+        self.edit_chars = edit_chars
         self.row, self.line, self.content = [], [], []
         for row, text in enumerate(texts):
             for k, line in enumerate((text or "").split("\n")):
-                if len(line) >= min_chars:
-                    content = " ".join(line.lower().split())
-                    if len(content) >= min_chars:
-                        self.row.append(row)
-                        self.line.append(k)
-                        self.content.append(content)
+                content = " ".join(line.lower().split())
+                if len(content) >= edit_chars or any(map(str.isalnum, content)):
+                    self.row.append(row)
+                    self.line.append(k)
+                    self.content.append(content)
         self.sizes = np.array([len(c) for c in self.content], dtype=np.int64)
         self.ends = np.cumsum(self.sizes)
         self.starts = self.ends - self.sizes
@@ -154,23 +165,31 @@ class _Lines:
             keys.append(self.spans.hashes(self.ends - (size - size // 2), self.ends) - tag)
         return np.stack(keys, axis=1)
 
+    def keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys that a line shares with all equal and near ones, and the line of each: halves, or a short line whole."""
+        short = self.sizes < self.edit_chars
+        long = np.flatnonzero(~short)
+        whole = self.spans.hashes(self.starts[short], self.ends[short])
+        return np.concatenate([self.halves()[long].ravel(), whole]), np.concatenate([np.repeat(long, 4), np.flatnonzero(short)])
+
 
 def _values(text: str) -> np.ndarray:
     return mix(code_points(text).astype(np.uint64) + np.uint64(0x2545F4914F6CDD1D))
 
 
-def _half_keys(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[np.ndarray]:
+def _keys_of_lines(batches: Iterator[pa.RecordBatch], edit_chars: int) -> Iterator[np.ndarray]:
     for batch in slices(batches):
-        yield _Lines(batch.column("text").to_pylist(), min_chars).halves().ravel()
+        yield _Lines(batch.column("text").to_pylist(), edit_chars).keys()[0]
 
 
-def _open_lines(batches: Iterator[pa.RecordBatch], min_chars: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Lines whose halves may occur elsewhere; a slice gives the content of equal lines once."""
+def _open_lines(batches: Iterator[pa.RecordBatch], edit_chars: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Lines whose keys may occur elsewhere; a slice gives the content of equal lines once."""
     for batch in slices(batches):
-        lines = _Lines(batch.column("text").to_pylist(), min_chars)
+        lines = _Lines(batch.column("text").to_pylist(), edit_chars)
         if not len(lines.sizes):
             continue
-        at = np.flatnonzero(maybe_repeated(lines.halves().ravel(), bits, CELLS).reshape(-1, 4).any(axis=1))
+        keys, owner = lines.keys()
+        at = np.unique(owner[maybe_repeated(keys, bits, CELLS)])
         l1 = lines.spans.hashes(lines.starts[at], lines.ends[at]).view(np.int64)
         l2 = Spans(lines.values, _SECOND_BASE).hashes(lines.starts[at], lines.ends[at]).view(np.int64)
         content = np.full(len(at), None, dtype=object)
@@ -192,7 +211,7 @@ def _open_lines(batches: Iterator[pa.RecordBatch], min_chars: int, bits: np.ndar
 
 def _halves_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "content"):
-        keys = _Lines(batch.column("content").to_pylist(), 0).halves().view(np.int64)
+        keys = _Lines(batch.column("content").to_pylist()).halves().view(np.int64)
         l1, l2 = (np.repeat(batch.column(c).to_numpy(), 4) for c in ("l1", "l2"))
         yield pa.record_batch([keys.ravel(), l1, l2], ["half", "l1", "l2"])
 
@@ -200,7 +219,7 @@ def _halves_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each line whole (at -1) and with the character at each place deleted."""
     for batch in slices(batches, "content"):
-        lines = _Lines(batch.column("content").to_pylist(), 0)
+        lines = _Lines(batch.column("content").to_pylist())
         owner = np.repeat(np.arange(len(lines.sizes)), lines.sizes)
         at = np.arange(len(owner))
         starts, ends = lines.starts[owner], lines.ends[owner]

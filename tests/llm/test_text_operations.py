@@ -85,10 +85,65 @@ def test_lines_one_edit_apart_keep_the_earliest(spark):
     texts = [line, line.upper() + "\nshort", line[:-1], line.replace("quick", "slow"), None, "", "A" + line, "short"]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, _note string")
     found = {r.doc_id: (r.text, r._note) for r in line_duplicates.without_repeated_lines(docs).collect()}
-    expected = [line, "short", "", texts[3], None, "", "", "short"]
+    expected = [line, "short", "", texts[3], None, "", "", ""]
     assert found == {k: (t, "x") for k, t in enumerate(expected)}
 
 
+def test_lines_equal_brute_force(spark):
+    def near(a: str, b: str) -> bool:
+        if len(a) > len(b):
+            a, b = b, a
+        k = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
+        return len(a) >= 20 and (a[k:] == b[k + 1 :] or a[k + 1 :] == b[k + 1 :])
+
+    chosen = random.Random(8)
+    pool = [prose(k, chosen.randint(1, 9)) for k in range(60)] + ["}", "---", "", "Chapter 1", "Chapter 2", "1", "é"]
+    docs = []
+    for doc_id in range(60):
+        lines = []
+        for line in chosen.choices(pool, k=chosen.randint(0, 14)):
+            at, edit = chosen.randrange(len(line) + 1), chosen.choice(["", "", "x", "drop", "upper"])
+            changed = {"x": line[:at] + "x" + line[at:], "drop": line[:at] + line[at + 1 :], "upper": f" {line.upper()}  "}
+            lines.append(changed.get(edit, line))
+        docs.append((doc_id, "\n".join(lines)))
+    earlier, expected = [], {}
+    for doc_id, text in docs:
+        kept = []
+        for line in text.split("\n"):
+            content = " ".join(line.lower().split())
+            compared = len(content) >= 20 or any(map(str.isalnum, content))
+            if not (compared and any(content == other or near(content, other) for other in earlier)):
+                kept.append(line)
+            if compared:
+                earlier.append(content)
+        expected[doc_id] = "\n".join(kept)
+    found = line_duplicates.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {row.doc_id: row.text for row in found.collect()} == expected
+
+
+def test_benchmark_items_equal_brute_force(spark):
+    """Items that stand whole in a text, at every length; longer ones also with a word put in between."""
+    chosen = random.Random(9)
+    items = [(k, prose(100 + k, k % 12 + 1)) for k in range(48)]
+    docs = []
+    for k in range(80):
+        (_, first), (_, second) = chosen.sample(items, 2)
+        docs.append((k, f"{prose(200 + k, 15)} {first.upper()}, {second} {prose(300 + k, 15)}" if k % 4 else first))
+    expected = {
+        (doc_id, item_id)
+        for doc_id, text in docs
+        for item_id, item in items
+        if f" {item} " in f" {text.lower().replace(',', '')} "
+    }
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.benchmark_matches(*tables).collect()
+    whole = {(r.doc_id, r.item_id) for r in found if r.covered == 1}
+    assert whole == expected
+    gone = {r.doc_id for r in found if r.item_words >= 5 or r.item_words == r.doc_words}
+    assert {r.doc_id for r in decontamination.without_contaminated(*tables).collect()} == {k for k, _ in docs} - gone
+    assert gone >= {k for k, _ in docs if k % 4 == 0}
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     item = prose(5, 40).split()
     texts = [
@@ -260,3 +315,5 @@ def test_empty_tables(spark):
     assert near_duplicates.near_duplicate_groups(docs).count() == 0
     assert line_duplicates.without_repeated_lines(docs).count() == 0
     assert licence_scan.find_licences(docs).count() == 0
+    items = spark.createDataFrame([], "item_id long, text string")
+    assert decontamination.benchmark_matches(docs, items).count() == 0
