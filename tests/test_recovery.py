@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from casework.operators.column_match import column_profiles, match_columns
-from casework.operators.person_links import persons
+from casework.operators.person_links import candidate_pairs, compared_records, persons
 from casework.operators.similar_names import known_places, most_similar_places
 from casework.plans.persons import HISTORY_COLUMNS, link_records
 from casework.plans.recovery import load_renamed_years, load_years_without_layout
@@ -120,6 +120,22 @@ def test_records_of_one_person_are_linked(spark, scratch_dir):
     assert all(0.5 <= r["probability"] <= 1 for r in links)
 
 
+def test_records_meet_by_three_rare_values(spark):
+    """Made-up records: chance agreement on two values is no reason to compare, as many unrelated records have that."""
+    rows = [
+        ("a", "11-Mar-1990", "12-Mar-1991", "13-Mar-1992", "1970", "15-May-2015", "7", "x"),
+        ("b", "11-Mar-1990", "12-Mar-1991", None, "1980", "16-May-2015", "7", "x"),
+        ("c", "18-Mar-1990", None, None, "1970", "15-May-2015", "8", "y"),
+        ("d", "11-Mar-1990", "12-Mar-1991", None, "1970", None, None, None),
+        ("e", "13-Mar-1992", "11-Mar-1990", "12-Mar-1991", None, ".", "", None),
+        ("f", None, None, None, "1970", "15-May-2015", "9", "y"),
+    ]
+    columns = ["id", "d1", "d2", "d3", "born", "sentenced", "district", "office"]
+    records = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    compared = compared_records(records, "id", columns[1:], columns[1:4], ["born"], "sentenced", columns[6:])
+    assert {tuple(r) for r in candidate_pairs(compared).collect()} == {("a", "d"), ("a", "e"), ("c", "f")}
+
+
 def test_chains_of_links_are_one_person(spark, scratch_dir):
     links = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d"), ("x", "y")], "id_a string, id_b string")
     ids = spark.createDataFrame([(i,) for i in "abcdxyz"], "id string")
