@@ -220,3 +220,28 @@ def test_declared_event_counts_equal_unpivot_counts(spark):
     direct = {(r[0], r[1]): r[2] for r in H.declared_event_counts(df).collect()}
     via_rows = {(r[0], r[1]): r[2] for r in H.events_per_case(H.unpivot_events(df)).collect()}
     assert direct == via_rows == {("1", 2020): 4, ("2", 2020): 1, ("4", 2020): 3}
+
+
+def test_packed_rows_come_back_and_travel_as_one_text(spark):
+    """Made-up values that a careless packing would mix up."""
+    from pyspark.sql import DataFrame
+
+    from casework.functions.packing import with_packed_texts
+
+    values = [None, "", " ", "null", '"', '","', "a\nb\r", "\\", "é ", ",", "\x00", "0.10"]
+    rows = [(i % 2, a, b, "k") for i, a in enumerate(values) for b in values]
+    table = spark.createDataFrame(rows * 2, "n int, a string, b string, k string")
+    found = with_packed_texts(table, DataFrame.distinct, apart=["k"])
+    assert found.columns == table.columns and sorted(map(tuple, found.collect()), key=repr) == sorted(rows, key=repr)
+    widths = []
+    with_packed_texts(table, lambda packed: widths.append(len(packed.columns)) or packed, apart=["k"])
+    assert widths == [3]
+
+
+def test_distinct_content_compares_packed_rows(spark):
+    from casework.operators.dedupe import distinct_content
+    from casework.sources.tables import CASE_RECORDS_SCHEMA
+
+    plan = distinct_content(spark.createDataFrame([], CASE_RECORDS_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    compared = next(line for line in plan.splitlines() if "Aggregate [" in line)
+    assert "nwstat20" not in compared.split("Aggregate [")[1].split("]")[0]
