@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casework.functions import labels as L
 from casework.functions.codes import code
+from casework.functions.packing import with_packed_texts
 from casework.operators import decode as D
-from casework.operators.dedupe import key_columns
+from casework.operators import dedupe
 from casework.plans import base
 from casework.plans.sqltext import CASE_ROWS_CTE, CODEBOOK_CTE, OFFICES_CTE, code_sql, label_sql, offense_category_sql
 from casework.sources import store
@@ -27,8 +28,10 @@ def one_row_per_case(spark: SparkSession, base_dir: str, store_dir: str | None =
     reduction again on its own output returns the same rows.
     """
     root = store.store_root(spark, store_dir)
-    path = store.publish(base.case_rows(spark, base_dir), root, "case_table", partition_by=["fiscal_year"])
-    return key_columns(spark.read.parquet(path))
+    apart = ["usscidn", "fiscal_year", *dedupe.DELIVERY_ORDER]
+    rows = with_packed_texts(base.case_records(spark, base_dir), dedupe.one_row_per_case, apart)
+    path = store.publish(rows, root, "case_table", partition_by=["fiscal_year"])
+    return dedupe.key_columns(spark.read.parquet(path))
 
 
 ONE_ROW_PER_CASE_SQL = (
