@@ -245,3 +245,24 @@ def test_distinct_content_compares_packed_rows(spark):
     plan = distinct_content(spark.createDataFrame([], CASE_RECORDS_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
     compared = next(line for line in plan.splitlines() if "Aggregate [" in line)
     assert "nwstat20" not in compared.split("Aggregate [")[1].split("]")[0]
+
+
+def test_packed_values_may_hold_the_marks_between_them(spark):
+    """Made-up values with the characters that packing itself uses."""
+    from pyspark.sql import DataFrame
+
+    from casework.functions.packing import with_packed_texts
+
+    values = [None, "", "\x1b", "\x1f", "\x1b\x1b", "a\x1fb", "[", "a"]
+    rows = [(a, b) for a in values for b in values]
+    found = with_packed_texts(spark.createDataFrame(rows * 2, "a string, b string"), DataFrame.distinct)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_packed_rows_take_one_character_more_for_each_value(spark):
+    from casework.functions.packing import with_packed_texts
+
+    seen = []
+    table = spark.createDataFrame([("1", None, "23")], "a string, b string, c string")
+    with_packed_texts(table, lambda packed: seen.append(len(packed.first()[0])) or packed)
+    assert seen == [6]
