@@ -266,3 +266,36 @@ def test_packed_rows_take_one_character_more_for_each_value(spark):
     table = spark.createDataFrame([("1", None, "23")], "a string, b string, c string")
     with_packed_texts(table, lambda packed: seen.append(len(packed.first()[0])) or packed)
     assert seen == [6]
+
+
+def test_events_join_a_case_as_one_list(spark):
+    from casework.operators.merge import fan_out, with_events
+
+    cases = spark.createDataFrame([("p", 2014), ("q", 2014), (None, 2014)], "usscidn string, fiscal_year int")
+    events = spark.createDataFrame(
+        [("p", 2014, 2, 1, "x"), ("p", 2014, 2, 2, "y"), (None, 2014, 1, 1, "z")],
+        "usscidn string, fiscal_year int, total_eventnum int, eventnum int, chpts string",
+    )
+    joined = with_events(cases, events)
+    assert joined.count() == 3
+    found = sorted(map(tuple, fan_out(joined).collect()), key=repr)
+    assert found == sorted(
+        [("p", 2014, 2, 1, "x"), ("p", 2014, 2, 2, "y"), ("q", 2014, 1, 1, None), (None, 2014, 1, 1, None)], key=repr
+    )
+
+
+def test_a_written_table_is_finished_after_its_rows_have_met(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from casework.sources import store
+
+    seen = []
+
+    def finish(rows):
+        seen.append("RebalancePartitions" in rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows.withColumn("label", F.concat("a", F.lit("!")))
+
+    table = spark.createDataFrame([(2014, "x"), (2015, "y")], "fiscal_year int, a string")
+    path = store.publish(table, str(tmp_path), "labelled", ["fiscal_year"], finish=finish)
+    assert seen == [True]
+    assert sorted(r["label"] for r in spark.read.parquet(path).collect()) == ["x!", "y!"]
