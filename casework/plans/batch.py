@@ -23,31 +23,29 @@ from casework.plans.dashboard import DASHBOARD_EXTRACT_SQL
 from casework.plans.statutes import dictionary
 from casework.sources import store
 
-KEYS = ["usscidn", "fiscal_year"]
 
-
-def write_stage(spark: SparkSession, df: DataFrame, root: str, name: str, partition_by=None) -> DataFrame:
+def write_stage(spark: SparkSession, df: DataFrame, root: str, name: str, partition_by=None, finish=None) -> DataFrame:
     """Write a stage as a new committed version and return the written table."""
-    return spark.read.parquet(store.publish(df, root, name, partition_by=partition_by))
+    return spark.read.parquet(store.publish(df, root, name, partition_by=partition_by, finish=finish))
 
 
 def decoded_with_statutes(spark: SparkSession, base_dir: str, case_rows: DataFrame) -> DataFrame:
     """Case rows decoded through every lookup, with the statute match of each case row."""
     decoded = base.decode_all(spark, base_dir, case_rows)
     decoded = D.origin_labels(D.sentence_labels(decoded)).withColumn("age", code("age"))
-    matched = S.match_statutes(case_rows, dictionary(spark, base_dir), KEYS)
-    return decoded.join(matched, KEYS, "left")
+    return S.match_in_row(decoded, dictionary(spark, base_dir))
 
 
 def build_dashboard_tables(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Run case rows -> decoded cases -> cube -> extract, writing each stage; returns the extract.
 
-    Case rows are unique on (usscidn, fiscal_year), so the statute match joins one-to-one. The
-    extract's rows are the dashboard rows every dashboard view reads.
+    Each case row is decoded and matched by itself, after the rows of its year have met. The extract's rows are the
+    dashboard rows every dashboard view reads.
     """
     root = store.store_root(spark, store_dir)
-    case_rows = write_stage(spark, base.case_rows(spark, base_dir), root, "case_table", ["fiscal_year"])
-    decoded = write_stage(spark, decoded_with_statutes(spark, base_dir, case_rows), root, "decoded_cases", ["fiscal_year"])
+    case_rows = write_stage(spark, base.whole_case_rows(spark, base_dir), root, "case_table", ["fiscal_year"])
+    decoded = write_stage(spark, case_rows, root, "decoded_cases", ["fiscal_year"],
+                          finish=lambda rows: decoded_with_statutes(spark, base_dir, rows))
     cube = write_stage(spark, C.build_cube(decoded), root, "case_cube", ["fiscal_year"])
     extract = C.dashboard_extract(cube.select(*C.CUBE_DIMENSIONS, *C.FLAGS, "total_count"))
     path = f"{root}/dashboard_extract/{store.new_version()}"
