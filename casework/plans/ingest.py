@@ -111,7 +111,7 @@ def all_years_cube(spark: SparkSession, base_dir: str, store_dir: str | None = N
     parsed, unreadable = fixed_width_rows(spark, base_dir)
     root = store.store_root(spark, store_dir)
     store.publish(unreadable, root, "unreadable_lines")
-    cases = cases_of_all_years(parsed, base.case_rows(spark, base_dir).select(*CASE_CONTENT_COLUMNS))
+    cases = cases_of_all_years(parsed, base.whole_case_rows(spark, base_dir).select(*CASE_CONTENT_COLUMNS))
     stored = store.publish(cases, root, "cases_of_all_years", partition_by=["fiscal_year"])
     cube = C.build_cube(base.decode_for_cube(spark, base_dir, spark.read.parquet(stored)))
     path = store.publish(cube, root, "cube_of_all_years", partition_by=["fiscal_year"])
