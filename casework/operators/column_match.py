@@ -32,19 +32,21 @@ class Match:
 
 def column_profiles(rows: DataFrame, columns: list[str]) -> dict[int, np.ndarray]:
     """Per fiscal year: columns x (values, shapes, blank), each as shares of the year's rows. A blank value counts as none."""
-    value = F.lower(F.trim("cell.value"))
+    value = F.lower(F.trim("value"))
     shape = F.translate(value, _DIGITS + _LETTERS, "9" * 10 + "a" * 26)
     cells = F.explode(F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).alias("value")) for i, c in enumerate(columns)]))
     filled = F.coalesce(value != "", F.lit(False))
+    # Equal values are counted before they are looked at: a coded column has few.
+    per_value = rows.select("fiscal_year", cells.alias("cell")).select("fiscal_year", "cell.*").groupBy("fiscal_year", "column", "value")
     counts = (
-        rows.select("fiscal_year", cells.alias("cell"))
+        per_value.agg(F.count("*").alias("n"))
         .groupBy(
             "fiscal_year",
-            "cell.column",
+            "column",
             F.when(filled, F.pmod(F.xxhash64(value), F.lit(BUCKETS))).otherwise(-1).cast("int").alias("bucket"),
             F.when(filled, F.pmod(F.xxhash64(shape), F.lit(SHAPES))).otherwise(-1).cast("int").alias("shape"),
         )
-        .count()
+        .agg(F.sum("n"))
         .where("fiscal_year is not null")
     )
     profiles: dict[int, np.ndarray] = {}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,19 +71,23 @@ def load_renamed_years(
             matches += match_columns(year, own[year], columns, before[max(earlier)], names)
     root = store.run_dir(spark, store_dir, "renamed_years")
     of_year = {(m.name, m.year): m.column for m in matches if m.sure}
+    years = sorted({m.year for m in matches})
 
-    def under(name: str):
-        found = [F.when(F.col("fiscal_year") == year, F.col(column)) for (n, year), column in of_year.items() if n == name]
-        return F.coalesce(*found, F.lit(None).cast("string")).alias(name)
+    def named(rows: DataFrame) -> DataFrame:
+        """The delivered values in the order of `names`, by one list of places for each year."""
+        places = {y: [columns.index(of_year[n, y]) if (n, y) in of_year else None for n in names] for y in years}
+        of_rows = [F.when(F.col("fiscal_year") == y, F.lit(json.dumps(own))) for y, own in places.items()]
+        place = F.from_json(F.coalesce(*of_rows, F.lit("[]")), "array<int>")
+        values = rows.select("usscidn", "fiscal_year", F.array(*columns).alias("_values"), place.alias("_places"))
+        return values.select("usscidn", "fiscal_year", *[F.get("_values", F.get("_places", F.lit(i))).alias(n) for i, n in enumerate(names)])
 
     doubtful = {}
     for m in matches:
         if not m.sure:
             doubtful.setdefault(m.column, []).append(m.year)
     pairs = [F.when(F.col("fiscal_year").isin(years), F.struct(F.lit(c).alias("key"), F.col(c).alias("value"))) for c, years in doubtful.items()]
-    years = sorted({m.year for m in matches})
     rows = renamed.where(F.col("fiscal_year").isin(years))
-    store.publish(rows.select("usscidn", "fiscal_year", *[under(n) for n in names]), root, "cases", partition_by=["fiscal_year"])
+    store.publish(rows, root, "cases", partition_by=["fiscal_year"], finish=named)
     if pairs:
         kept = F.map_from_entries(F.filter(F.array(*pairs), lambda p: p.isNotNull() & p["value"].isNotNull())).alias("delivered")
         store.publish(rows.select("usscidn", "fiscal_year", kept), root, "doubtful", partition_by=["fiscal_year"])
