@@ -26,6 +26,10 @@ CUBE_DIMENSIONS = [
     "sentence_type_description",
     "offense_category",
 ]
+#: What the dimensions and flags are made of, besides the identifier and the year.
+CASE_COLUMNS = [
+    "district", "pooffice", "age", "years", "monsex", "newrace", "neweduc", "numdepen", "offguide", "suprdum", "senttot0", "sentimp",
+]
 FLAGS = ["supervised_release_flag", "probation_sentence_flag"]
 PLACES = ["state_name", "state_district", "po_office"]
 

@@ -54,3 +54,11 @@ def test_decode_is_broadcast(spark):
     text = plan_text(decoding.decode_codes(spark, data_dir("sf0.001")))
     assert text.count("BroadcastHashJoin") >= 8
     assert "SortMergeJoin" not in text
+
+
+def test_cube_picks_the_latest_delivery_from_packed_rows(spark):
+    from casework.plans import base
+
+    steps = plan_text(base.cube(spark, data_dir("sf0.001"))).split("\n\n")
+    limits = [step for step in steps if "WindowGroupLimit\nInput" in step]
+    assert limits and all("_texts#" in step and "monsex#" not in step for step in limits)
