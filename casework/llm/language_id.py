@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from casework.llm.words import slices, text_bytes
+from casework.llm.words import FINE_SLICE_BYTES, slices, text_bytes
 
 BUCKETS, WIDTH = 1 << 15, 8
 UNDETERMINED = "und"
@@ -169,7 +169,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in slices(batches):
+        for batch in slices(batches, size=FINE_SLICE_BYTES):
             found = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False) & bool(known.languages)
             best, score = np.full(batch.num_rows, UNDETERMINED, dtype=object), np.zeros(batch.num_rows)
             if found.any():

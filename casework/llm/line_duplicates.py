@@ -19,15 +19,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from casework.llm.components import checkpointed
 from casework.llm.sketch import maybe_repeated, repeated_bits
-from casework.llm.words import GRAM_BASE, Spans, code_points, mix, powers, slices
+from casework.llm.words import FINE_SLICE_BYTES, GRAM_BASE, SLICE_BYTES, Spans, code_points, mix, powers, slices
 
 CELLS = 1 << 26
 _SECOND_BASE = 0xA0761D6478BD642F
@@ -92,16 +92,14 @@ def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return without_repeated_lines(docs)
 
 
-@F.pandas_udf(StringType())
-def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def _without(texts: pa.Array, gone: pa.Array) -> pa.Array:
     """Each text without the lines of the given numbers (null: all stay)."""
-    kept = []
-    for text, numbers in zip(texts, gone, strict=True):
-        if numbers is not None:
-            out = set(numbers)
-            text = "\n".join(line for k, line in enumerate(text.split("\n")) if k not in out)
-        kept.append(text)
-    return pd.Series(kept, dtype=object)
+    changed, kept = gone.is_valid(), []
+    for text, numbers in zip(texts.filter(changed), gone.filter(changed), strict=True):
+        out = set(numbers.as_py())
+        kept.append("\n".join(line for k, line in enumerate(text.as_py().split("\n")) if k not in out))
+    return pc.replace_with_mask(texts, changed, pa.array(kept, texts.type))
 
 
 def _near_earlier(distinct: DataFrame) -> DataFrame:
@@ -178,13 +176,17 @@ def _values(text: str) -> np.ndarray:
 
 
 def _keys_of_lines(batches: Iterator[pa.RecordBatch], edit_chars: int) -> Iterator[np.ndarray]:
-    for batch in slices(batches):
+    for batch in slices(batches, size=FINE_SLICE_BYTES):
         yield _Lines(batch.column("text").to_pylist(), edit_chars).keys()[0]
 
 
 def _open_lines(batches: Iterator[pa.RecordBatch], edit_chars: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Lines whose keys may occur elsewhere; a slice gives the content of equal lines once."""
-    for batch in slices(batches):
+    """Lines whose keys may occur elsewhere; a megabyte of text or more gives the content of equal lines once."""
+    told, size = np.zeros(0, dtype=np.int64), 0
+    for batch in slices(batches, size=FINE_SLICE_BYTES):
+        if size >= SLICE_BYTES:
+            told, size = told[:0], 0
+        size += batch.column("text").nbytes
         lines = _Lines(batch.column("text").to_pylist(), edit_chars)
         if not len(lines.sizes):
             continue
@@ -193,8 +195,10 @@ def _open_lines(batches: Iterator[pa.RecordBatch], edit_chars: int, bits: np.nda
         l1 = lines.spans.hashes(lines.starts[at], lines.ends[at]).view(np.int64)
         l2 = Spans(lines.values, _SECOND_BASE).hashes(lines.starts[at], lines.ends[at]).view(np.int64)
         content = np.full(len(at), None, dtype=object)
-        for k in np.unique(l1, return_index=True)[1]:
+        new, first = np.unique(l1, return_index=True)
+        for k in first[~np.isin(new, told)]:
             content[k] = lines.content[at[k]]
+        told = np.union1d(told, new)
         row = np.array(lines.row, dtype=np.int64)[at]
         yield pa.record_batch(
             [
@@ -210,7 +214,7 @@ def _open_lines(batches: Iterator[pa.RecordBatch], edit_chars: int, bits: np.nda
 
 
 def _halves_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "content"):
+    for batch in slices(batches, "content", FINE_SLICE_BYTES):
         keys = _Lines(batch.column("content").to_pylist()).halves().view(np.int64)
         l1, l2 = (np.repeat(batch.column(c).to_numpy(), 4) for c in ("l1", "l2"))
         yield pa.record_batch([keys.ravel(), l1, l2], ["half", "l1", "l2"])
@@ -218,7 +222,7 @@ def _halves_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each line whole (at -1) and with the character at each place deleted."""
-    for batch in slices(batches, "content"):
+    for batch in slices(batches, "content", FINE_SLICE_BYTES):
         lines = _Lines(batch.column("content").to_pylist())
         owner = np.repeat(np.arange(len(lines.sizes)), lines.sizes)
         at = np.arange(len(owner))

@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from casework.llm.components import checkpointed, components, gathered
 from casework.llm.sketch import maybe_repeated, repeated_bits
-from casework.llm.words import GRAM_BASE, Words, mix, slices, spans_hash
+from casework.llm.words import FINE_SLICE_BYTES, GRAM_BASE, Words, mix, slices, spans_hash
 
 BAND = 5
 MISSED = 8e-7
@@ -190,7 +190,7 @@ def _similar_pairs(rows: pa.Table, percent: int) -> pa.Table:
 
 def _shingled(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[tuple]:
     """Slices with the distinct shingles of each row in order, and where each row's begin."""
-    for wide in slices(batches):
+    for wide in slices(batches, size=FINE_SLICE_BYTES):
         for at in range(0, wide.num_rows, 1 << _ROW_BITS):
             batch = wide.slice(at, 1 << _ROW_BITS)
             words = Words(batch.column("text"), lower=True)

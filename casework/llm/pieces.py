@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
-from casework.llm.words import GRAM_BASE, Spans, code_points, mix, ranges, slices
+from casework.llm.words import FINE_SLICE_BYTES, GRAM_BASE, Spans, code_points, mix, ranges, slices
 
 SEPARATOR = "▁"
 _LONG = 64
@@ -224,7 +224,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     added = [StructField("tokens", ArrayType(IntegerType())), StructField("restored", BooleanType())]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=2 * FINE_SLICE_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids, sizes = shared.value.encode(texts)
             same = [a == b for a, b in zip(shared.value.decode(ids, sizes), texts, strict=True)]

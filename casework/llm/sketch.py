@@ -38,10 +38,10 @@ def repeated_bits(
             held.append(keys)
             size += len(keys)
             if size >= _FLUSH:
-                yield from _partial(np.concatenate(held), cells)
+                yield from _partial(held, cells)
                 held, size = [], 0
         if size:
-            yield from _partial(np.concatenate(held), cells)
+            yield from _partial(held, cells)
 
     stretches = -(-cells // STRETCH)
     partials = source.mapInArrow(count, "stretch int, touched binary")
@@ -66,12 +66,13 @@ def maybe_repeated(keys: np.ndarray, bits: np.ndarray, cells: int) -> np.ndarray
     return found
 
 
-def _partial(keys: np.ndarray, cells: int) -> Iterator[pa.RecordBatch]:
-    """Touched cells per stretch: offset * 2, plus 1 if touched more than once."""
+def _partial(held: list[np.ndarray], cells: int) -> Iterator[pa.RecordBatch]:
+    """Cells that the held keys touch, per stretch: offset * 2, plus 1 if touched more than once."""
     stretches = -(-cells // STRETCH)
     numbers, touched = [], []
     for row in range(ROWS):
-        cell, times = np.unique(cells_of(keys, row, cells), return_counts=True)
+        touching = np.concatenate([cells_of(keys, row, cells).astype(np.uint32) for keys in held])
+        cell, times = np.unique(touching, return_counts=True)
         code = ((cell % STRETCH) * 2 + (times > 1)).astype(np.uint32)
         cuts = np.searchsorted(cell, np.arange(stretches + 1) * STRETCH)
         for k in np.flatnonzero(np.diff(cuts)):

@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1_000_000
+#: For steps that hold many numbers for each byte of text.
+FINE_SLICE_BYTES = 250_000
 
 _BASE, GRAM_BASE = 0x9E3779B97F4A7C15 | 5, 0xD1342543DE82EF95 | 5
 _BYTE_VALUES = np.random.default_rng(20240).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -138,13 +140,13 @@ def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
     return spans_hash(words, starts, starts + k, GRAM_BASE)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the column holds about SLICE_BYTES in each piece; a longer text stands alone."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the column holds about `size` bytes in each piece; a longer text stands alone."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        piece = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        piece = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), batch.num_rows]
         for a, b in zip(cuts, cuts[1:], strict=False):
             yield batch.slice(int(a), int(b - a))

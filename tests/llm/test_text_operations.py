@@ -8,8 +8,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -89,6 +92,24 @@ def test_lines_one_edit_apart_keep_the_earliest(spark):
     assert found == {k: (t, "x") for k, t in enumerate(expected)}
 
 
+def test_lines_of_long_batches_take_bounded_memory():
+    """A megabyte of text is not turned into numbers at once, and still gives the content of equal lines once."""
+    texts = ["\n".join([prose(k, 12) for k in range(40)] + [prose(1000 + 20 * n + k, 12) for k in range(20)]) for n in range(200)]
+    numbers = pa.array(range(len(texts)))
+    batch = pa.record_batch([numbers, numbers, pa.array(texts)], ["doc_id", "_key", "text"])
+    assert 500_000 < batch.column("text").nbytes < 1_000_000
+    bits = np.full((2, line_duplicates.CELLS // 8), 255, dtype=np.uint8)
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(line_duplicates._open_lines(iter([batch]), 20, bits))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.num_rows == 200 * 60
+    assert len(found["content"].drop_null()) == len(found["l1"].unique()) == 40 + 200 * 20
+    assert peak < 30_000_000
+
+
 def test_lines_equal_brute_force(spark):
     def near(a: str, b: str) -> bool:
         if len(a) > len(b):
