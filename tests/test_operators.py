@@ -247,6 +247,18 @@ def test_distinct_content_compares_packed_rows(spark):
     assert "nwstat20" not in compared.split("Aggregate [")[1].split("]")[0]
 
 
+def test_empty_columns_take_little_room_in_packed_rows(spark):
+    """Made-up values, one of them with the mark for several empty columns."""
+    from casework.functions.packing import with_packed_texts
+
+    names = [f"c{k}" for k in range(30)]
+    rows = [("a", *[None] * 28, "b"), ("\x1c", *[None] * 28, ""), (None,) * 30, ("", *[None] * 4, *["x"] * 25)]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in names))
+    found = with_packed_texts(table, lambda packed: packed.withColumn("size", F.length(packed.columns[0]))).collect()
+    assert [tuple(r)[:-1] for r in found] == rows
+    assert found[0]["size"] <= 12
+
+
 def test_packed_values_may_hold_the_marks_between_them(spark):
     """Made-up values with the characters that packing itself uses."""
     from pyspark.sql import DataFrame
