@@ -92,8 +92,7 @@ def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return without_repeated_lines(docs)
 
 
-@F.arrow_udf(StringType())
-def _without(texts: pa.Array, gone: pa.Array) -> pa.Array:
+def _remaining(texts: pa.Array, gone: pa.Array) -> pa.Array:
     """Each text without the lines of the given numbers (null: all stay)."""
     changed, kept = gone.is_valid(), []
     for text, numbers in zip(texts.filter(changed), gone.filter(changed), strict=True):
@@ -102,6 +101,10 @@ def _without(texts: pa.Array, gone: pa.Array) -> pa.Array:
     return pc.replace_with_mask(texts, changed, pa.array(kept, texts.type))
 
 
+#: Spark copies a deterministic function into every later filter on its result, and so would take the lines out twice.
+_without = F.arrow_udf(_remaining, StringType()).asNondeterministic()
+
+
 def _near_earlier(distinct: DataFrame) -> DataFrame:
     """Lines (l1, l2) with an earlier line one edit away."""
     halves = distinct.select("l1", "l2", "content").mapInArrow(_halves_of_lines, "half long, l1 long, l2 long")

@@ -106,8 +106,7 @@ def _reachable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _grouped(members: DataFrame, sets: DataFrame, bands: DataFrame, percent: int) -> DataFrame:
     """Components (node, component) of the links among members of the same bucket."""
-    spark = members.sparkSession
-    links = spark.createDataFrame([], StructType([StructField(c, members.schema["rep"].dataType) for c in "ab"]))
+    links = members.select(F.col("rep").alias("a"), F.col("rep").alias("b")).limit(0)
     tested, groups = links, links.toDF("node", "component")
     for with_pivot in (True, False):
         grouped = members.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(

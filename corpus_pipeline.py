@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,9 @@ def _numbered(docs: DataFrame) -> DataFrame:
     """
     file = F.col("_metadata.file_path").alias("_file")
     names = sorted(row[0] for row in docs.select(file).distinct().collect())
-    numbers = docs.sparkSession.createDataFrame(list(enumerate(names)), "_number long, _file string")
+    # An Arrow table reaches the executors without Python workers of its own, which a list of rows would need.
+    table = pa.table({"_number": pa.array(range(len(names)), pa.int64()), "_file": pa.array(names, pa.string())})
+    numbers = docs.sparkSession.createDataFrame(table)
     rows = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"), file, F.col("_metadata.row_index").alias("_at"))
     key = F.shiftleft("_number", 40) + F.col("_at")
     return rows.join(F.broadcast(numbers), "_file").select("text", "_row", key.alias("_key"))

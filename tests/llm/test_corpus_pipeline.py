@@ -64,3 +64,10 @@ def test_all_stages_in_a_row(spark, scratch_dir):
     found = [r.doc_id for r in corpus_pipeline.run(spark, f"{scratch_dir}/all").collect()]
     assert len({0, 200} & set(found)) == 1 and 201 not in found and 202 not in found
     assert len(set(found) & set(range(1, 120))) >= 110 and None in found
+
+
+def test_lines_are_taken_out_once(spark):
+    docs = spark.createDataFrame([(1, "one line\nanother line"), (2, "one line")], "doc_id long, text string")
+    found = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in found.collect()] == [(1, "one line\nanother line")]
