@@ -9,6 +9,7 @@ import io
 import pytest
 
 from casework.plans import analysis, dashboard, decoding, history, maps, quality, statutes
+from casework.sources import store
 from support import data_dir
 
 READ_ONLY_JOBS = [
@@ -62,3 +63,12 @@ def test_cube_picks_the_latest_delivery_from_packed_rows(spark):
     steps = plan_text(base.cube(spark, data_dir("sf0.001"))).split("\n\n")
     limits = [step for step in steps if "WindowGroupLimit\nInput" in step]
     assert limits and all("_texts#" in step and "monsex#" not in step for step in limits)
+
+
+def test_packed_rows_are_sorted_for_a_partitioned_write(spark, scratch_dir):
+    """Rows reach the writer in the order of their partitions, so it does not sort them again at their full width."""
+    rows = spark.createDataFrame([(2015, "a", "b"), (2014, None, "c")], "fiscal_year int, one string, two string")
+    written = []
+    path = store.publish(rows, scratch_dir, "sorted_write", ["fiscal_year"], finish=lambda df: written.append(df) or df)
+    assert "fiscal_year" in written[0]._jdf.queryExecution().optimizedPlan().outputOrdering().toString()
+    assert {tuple(r) for r in spark.read.parquet(path).select("fiscal_year", "one", "two").collect()} == {(2015, "a", "b"), (2014, None, "c")}
